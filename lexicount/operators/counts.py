@@ -45,17 +45,21 @@ def _check_keywords(keywords: Sequence[str]) -> None:
 def line_counts(
     lines: DataFrame,
     keyword_groups: Sequence[Sequence[str]],
-    consuming: bool = True,
+    consuming: bool | str = True,
+    doc_keys: Sequence[str] = ("doc_id",),
+    line_keys: Sequence[str] = ("byte_offset",),
 ) -> DataFrame:
-    """``(doc_id, byte_offset, n0, n1, ...)`` for each distinct line with at least one hit.
+    """``(*doc_keys, *line_keys, n0, n1, ...)`` for each distinct line with at least one hit.
 
-    ``lines`` has ``doc_id, byte_offset, line``; copies of a line may appear
+    ``lines`` has the key columns and ``line``; copies of a line may appear
     and are identical, so taking the greatest of their counts keeps one.
-    The columns follow the keywords of all groups one after another.
+    The columns follow the keywords of all groups one after another;
+    ``consuming="both"`` appends the independent counts after them.
     """
     for g in keyword_groups:
         _check_keywords(g)
     every = [k for g in keyword_groups for k in g]
+    keys = [*doc_keys, *line_keys]
     low = lower_text(F.col("line"))
     scan = contains_any(F.col("low"), every)
     if consuming == "both":
@@ -65,28 +69,28 @@ def line_counts(
         counts = line_consuming_counts(F.col("low"), keyword_groups)
     else:
         counts = line_plain_counts(F.col("low"), every)
-    per_line = (
-        lines.select("doc_id", "byte_offset", low.alias("low"))
-        .where(scan)
-        .select("doc_id", "byte_offset", counts.alias("counts"))
-    )
-    return per_line.groupBy("doc_id", "byte_offset").agg(
-        *[F.max(F.col("counts")[i]).alias(f"n{i}") for i in range(len(every))]
-    )
+    per_line = lines.select(*keys, low.alias("low")).where(scan).select(*keys, counts.alias("counts"))
+    cols = [F.col("counts")[i].alias(f"n{i}") for i in range(len(every))]
+    if not line_keys:
+        return per_line.select(*keys, *cols)
+    return per_line.groupBy(*keys).agg(*[F.max(F.col("counts")[i]).alias(f"n{i}") for i in range(len(every))])
 
 
 def document_counts_wide(
     lines: DataFrame,
     keyword_groups: Sequence[Sequence[str]],
-    consuming: bool = True,
+    consuming: bool | str = True,
+    doc_keys: Sequence[str] = ("doc_id",),
+    line_keys: Sequence[str] = ("byte_offset",),
 ) -> DataFrame:
-    """``(doc_id, n0, n1, ...)``: one summed column per keyword, documents with a hit only."""
+    """``(*doc_keys, n0, n1, ...)``: one summed column per keyword, documents with a hit only."""
     k = sum(len(g) for g in keyword_groups) * (2 if consuming == "both" else 1)
-    per_line = line_counts(lines, keyword_groups, consuming)
-    return per_line.groupBy("doc_id").agg(*[F.sum(f"n{i}").alias(f"n{i}") for i in range(k)])
+    per_line = line_counts(lines, keyword_groups, consuming, doc_keys, line_keys)
+    return per_line.groupBy(*doc_keys).agg(*[F.sum(f"n{i}").alias(f"n{i}") for i in range(k)])
 
 
-def _unpivot(wide: DataFrame, labels: Sequence[tuple[object, str]], with_list: bool) -> DataFrame:
+def _unpivot(wide: DataFrame, labels: Sequence[tuple[object, str]], with_list: bool,
+             doc_keys: Sequence[str] = ("doc_id",)) -> DataFrame:
     items = []
     for i, (list_id, kw) in enumerate(labels):
         fields: list[Column] = []
@@ -95,7 +99,7 @@ def _unpivot(wide: DataFrame, labels: Sequence[tuple[object, str]], with_list: b
         fields += [F.lit(kw).alias("keyword"), F.col(f"n{i}").cast("long").alias("n")]
         items.append(F.struct(*fields))
     hits = F.filter(F.array(*items), lambda x: x["n"] > 0)
-    return wide.select("doc_id", F.inline(hits))
+    return wide.select(*doc_keys, F.inline(hits))
 
 
 def keyword_counts(lines: DataFrame, keywords: Sequence[str], consuming: bool = True) -> DataFrame:
@@ -123,6 +127,12 @@ def keyword_counts_all_lists(lines: DataFrame, lists: Mapping[int, Sequence[str]
     return _unpivot(wide, labels, with_list=True).select("list_id", "doc_id", "keyword", "n")
 
 
+def text_keyword_counts(texts: DataFrame, keywords: Sequence[str], doc_keys: Sequence[str]) -> DataFrame:
+    """``(*doc_keys, keyword, n)``: consuming hits in whole texts ``(*doc_keys, line)``, one text per key."""
+    wide = document_counts_wide(texts, [list(keywords)], True, doc_keys, ())
+    return _unpivot(wide, [(None, k) for k in keywords], False, doc_keys).select(*doc_keys, "keyword", "n")
+
+
 def corpus_keyword_counts(page_lines: DataFrame, keywords: Sequence[str], consuming: bool = True) -> DataFrame:
     """Counts over the non-hidden files of a line table."""
     return keyword_counts(visible_lines(page_lines), keywords, consuming)
