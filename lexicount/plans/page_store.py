@@ -58,6 +58,9 @@ class PageStore:
     def columns(self) -> list[str]:
         return [f.split()[0] for f in self.row_schema.split(",")]
 
+    def is_initialized(self) -> bool:
+        return _read_or_none(self.spark, self.versions_path) is not None
+
     def rows(self) -> DataFrame:
         df = _read_or_none(self.spark, self.rows_path)
         if df is None:
