@@ -1,0 +1,64 @@
+"""Consuming counts for very long tokens, as an Arrow-batched pandas helper.
+
+Spark strings are copied on every edit, so the delete-leftmost loop written
+with built-in expressions costs hits x length per token.  Ordinary tokens
+are short and that is cheap; the rare tokens of minified script or encoded
+data can be tens of kilobytes with thousands of hits.  Only those tokens,
+already selected in the JVM, are handed to this helper, which runs the same
+loop where a deletion is a single memory copy.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+import pandas as pd
+from pyspark.sql import Column
+from pyspark.sql.functions import pandas_udf
+
+# Tokens longer than this many characters are counted by the helper.
+LONG_TOKEN_CHARS = 512
+
+
+def consume(token: str, keywords: Sequence[str]) -> list[int]:
+    """Per keyword in order: count and delete the leftmost occurrence while one remains."""
+    out = []
+    for kw in keywords:
+        k = len(kw)
+        n = 0
+        start = 0
+        while True:
+            i = token.find(kw, start)
+            if i < 0:
+                break
+            token = token[:i] + token[i + k:]
+            n += 1
+            # A new match can first start k - 1 characters before the cut.
+            start = max(0, i - k + 1)
+        out.append(n)
+    return out
+
+
+def long_token_counter(keyword_groups: Sequence[Sequence[str]]):
+    """A pandas UDF: array<string> of long tokens -> array<bigint> of summed counts."""
+    groups = [list(g) for g in keyword_groups]
+    width = sum(len(g) for g in groups)
+
+    def count_row(tokens) -> list[int]:
+        total = [0] * width
+        if tokens is None:
+            return total
+        for tok in tokens:
+            counts = [c for g in groups for c in consume(tok, g)]
+            total = [a + b for a, b in zip(total, counts)]
+        return total
+
+    @pandas_udf("array<bigint>")
+    def count(tokens: pd.Series) -> pd.Series:
+        return tokens.map(count_row)
+
+    return count
+
+
+def long_token_counts(tokens: Column, keyword_groups: Sequence[Sequence[str]]) -> Column:
+    return long_token_counter(keyword_groups)(tokens)

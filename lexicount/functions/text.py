@@ -73,51 +73,83 @@ def plain_count(text: Column, keyword: str) -> Column:
     return F.coalesce(F.floor(lost / F.lit(k)).cast("long"), F.lit(0).cast("long"))
 
 
-def _consume_one(state: Column, kw: Column) -> Column:
+def _hit_bound(rem: Column, chars: Column) -> Column:
+    """An upper bound on the hits a keyword can have in ``rem``.
+
+    Every hit deletes one copy of the keyword, so a keyword holding a
+    character m times can be hit at most ``count(char in rem) div m`` times;
+    the scarcest character gives the bound.  ``chars`` is the keyword's
+    ``array<struct<ch, mult>>``.
+    """
+    per_char = F.transform(
+        chars,
+        lambda c: F.floor((F.length(rem) - F.length(F.replace(rem, c["ch"], F.lit("")))) / c["mult"]),
+    )
+    return F.array_min(per_char)
+
+
+def _let(value: Column, body) -> Column:
+    """Evaluates ``value`` once and passes it to ``body`` (lambdas have no common subexpressions)."""
+    return F.transform(F.array(value), body)[0]
+
+
+def _consume_one(state: Column, spec: Column) -> Column:
     """Delete-leftmost loop for one keyword over ``state.rem``.
 
-    The loop runs at most ``length(rem) div length(kw)`` times; once no match
-    remains it only carries the state along.  After a deletion at position p
-    a new match can only start at p - len(kw) + 1 or later, so each search
-    resumes there instead of at the start of the token.
+    ``spec`` is ``struct<kw, chars>``.  The state carries the position of the
+    next match, so each step deletes it and searches on from just before
+    the deletion, where a new match can first start.  The loop is bounded
+    by :func:`_hit_bound` and runs as up to ``b`` blocks of ``b`` steps with
+    ``b = ceil(sqrt(bound))``; once no match remains a block is skipped
+    whole, so a long token costs about ``hits + b`` steps.
     """
+    kw = spec["kw"]
     klen = F.length(kw)
-    start = F.struct(
-        state["rem"].alias("rem"),
-        F.lit(0).cast("long").alias("cnt"),
-        F.lit(1).alias("pos"),
-        F.lit(False).alias("done"),
-        state["counts"].alias("counts"),
-    )
 
-    def step(s: Column, _: Column) -> Column:
-        p = F.call_function("locate", kw, s["rem"], s["pos"])
-        hit = F.struct(
-            F.overlay(s["rem"], F.lit(""), p, klen).alias("rem"),
-            (s["cnt"] + 1).alias("cnt"),
-            F.greatest(p - klen + 1, F.lit(1)).alias("pos"),
-            F.lit(False).alias("done"),
-            s["counts"].alias("counts"),
+    def begin(first: Column) -> Column:
+        bound = F.when(first > 0, _hit_bound(state["rem"], spec["chars"])).otherwise(0)
+        block = F.ceil(F.sqrt(bound.cast("double"))).cast("int")
+        return F.struct(
+            state["rem"].alias("rem"),
+            F.lit(0).cast("long").alias("cnt"),
+            first.alias("nxt"),
+            state["counts"].alias("counts"),
+            block.alias("blk"),
         )
-        miss = F.struct(
-            s["rem"].alias("rem"),
-            s["cnt"].alias("cnt"),
-            s["pos"].alias("pos"),
-            F.lit(True).alias("done"),
-            s["counts"].alias("counts"),
+
+    def step(s: Column, _: Column) -> Column:
+        def after(r: Column) -> Column:
+            resume = F.greatest(s["nxt"] - klen + 1, F.lit(1))
+            return F.struct(
+                r.alias("rem"),
+                (s["cnt"] + 1).alias("cnt"),
+                F.call_function("locate", kw, r, resume).alias("nxt"),
+                s["counts"].alias("counts"),
+                s["blk"].alias("blk"),
+            )
+
+        return F.when(s["nxt"] == 0, s).otherwise(_let(F.overlay(s["rem"], F.lit(""), s["nxt"], klen), after))
+
+    def run_block(s: Column, _: Column) -> Column:
+        return F.when(s["nxt"] == 0, s).otherwise(F.aggregate(F.array_repeat(F.lit(0), s["blk"]), s, step))
+
+    def loop(start: Column) -> Column:
+        return F.aggregate(
+            F.array_repeat(F.lit(0), start["blk"]),
+            start,
+            run_block,
+            lambda s: F.struct(s["rem"].alias("rem"), F.array_append(s["counts"], s["cnt"]).alias("counts")),
         )
-        return F.when(s["done"], s).when(p > 0, hit).otherwise(miss)
-
-    n_steps = F.when(F.instr(state["rem"], kw) > 0, F.floor(F.length(state["rem"]) / klen)).otherwise(0)
-    return F.aggregate(
-        F.array_repeat(F.lit(0), n_steps.cast("int")),
-        start,
-        step,
-        lambda s: F.struct(
-            s["rem"].alias("rem"),
-            F.array_append(s["counts"], s["cnt"]).alias("counts"),
-        ),
-    )
+
+    return _let(begin(F.instr(state["rem"], kw)), loop)
+
+
+def _keyword_spec(keyword: str) -> Column:
+    chars: dict[str, int] = {}
+    for ch in keyword:
+        chars[ch] = chars.get(ch, 0) + 1
+    items = [F.struct(F.lit(ch).alias("ch"), F.lit(m).alias("mult")) for ch, m in chars.items()]
+    return F.struct(F.lit(keyword).alias("kw"), F.array(*items).alias("chars"))
 
 
 def consuming_counts(token: Column, keywords: Sequence[str]) -> Column:
@@ -127,9 +159,9 @@ def consuming_counts(token: Column, keywords: Sequence[str]) -> Column:
     delete its leftmost occurrence; later keywords see what is left and
     earlier keywords are not tried again.
     """
-    kw_array = F.array(*[F.lit(k) for k in keywords])
+    specs = F.array(*[_keyword_spec(k) for k in keywords])
     start = F.struct(token.alias("rem"), F.array().cast("array<bigint>").alias("counts"))
-    return F.aggregate(kw_array, start, _consume_one)["counts"]
+    return F.aggregate(specs, start, _consume_one)["counts"]
 
 
 def zero_counts(k: int) -> Column:
@@ -140,22 +172,56 @@ def add_counts(a: Column, b: Column) -> Column:
     return F.zip_with(a, b, lambda x, y: x + y)
 
 
+def single_hit_counts(token: Column, keywords: Sequence[str]) -> tuple[Column, Column]:
+    """(applies, counts) for the common token holding exactly one keyword occurrence.
+
+    When exactly one keyword occurs in the token, it occurs once (no later,
+    possibly overlapping, occurrence), and deleting it leaves no keyword,
+    the consuming loop can only find that one hit.  These are plain
+    expressions with the keywords as literals, far cheaper than the loop.
+    """
+    pos = [F.instr(token, F.lit(k)) for k in keywords]
+    n_present = sum(((p > 0).cast("int") for p in pos[1:]), (pos[0] > 0).cast("int"))
+    applies = F.lit(False)
+    for k, p in reversed(list(zip(keywords, pos))):
+        once = F.call_function("locate", F.lit(k), token, p + 1) == 0
+        rest = F.overlay(token, F.lit(""), p, F.lit(len(k)))
+        applies = F.when(p > 0, once & ~contains_any(rest, keywords)).otherwise(applies)
+    applies = (n_present == 1) & applies
+    counts = F.array(*[(p > 0).cast("long") for p in pos])
+    return applies, counts
+
+
+def token_consuming_counts(token: Column, keywords: Sequence[str]) -> Column:
+    """Consuming counts of one token, taking the single-hit shortcut where it is exact."""
+    applies, quick = single_hit_counts(token, keywords)
+    return F.when(applies, quick).otherwise(consuming_counts(token, keywords))
+
+
 def line_consuming_counts(lower_line: Column, keyword_groups: Sequence[Sequence[str]]) -> Column:
     """array<bigint> of consuming hits in one lower-cased line.
 
     Each group is a keyword list that consumes on its own; the result holds
     the groups' counts one after another.  Only tokens holding a keyword of
-    some group reach the interpreted loop.
+    some group are examined; those with a single keyword occurrence take a
+    shortcut, other ordinary tokens run the loop in the JVM, and tokens
+    longer than ``LONG_TOKEN_CHARS`` go to the Arrow-batched helper, which
+    receives an empty list for almost every line.
     """
+    from lexicount.functions.long_tokens import LONG_TOKEN_CHARS, long_token_counts
+
     every = [k for g in keyword_groups for k in g]
     toks = F.filter(tokens(lower_line), lambda t: contains_any(t, every))
+    short = F.filter(toks, lambda t: F.length(t) <= LONG_TOKEN_CHARS)
+    long = F.filter(toks, lambda t: F.length(t) > LONG_TOKEN_CHARS)
 
     def per_token(t: Column) -> Column:
-        parts = [consuming_counts(t, g) for g in keyword_groups]
+        parts = [token_consuming_counts(t, g) for g in keyword_groups]
         return parts[0] if len(parts) == 1 else F.concat(*parts)
 
-    summed = F.aggregate(toks, zero_counts(len(every)), lambda acc, t: add_counts(acc, per_token(t)))
-    return F.coalesce(summed, zero_counts(len(every)))
+    summed = F.aggregate(short, zero_counts(len(every)), lambda acc, t: add_counts(acc, per_token(t)))
+    jvm = F.coalesce(summed, zero_counts(len(every)))
+    return add_counts(jvm, long_token_counts(F.coalesce(long, F.array().cast("array<string>")), keyword_groups))
 
 
 def line_plain_counts(lower_line: Column, keywords: Sequence[str]) -> Column:
