@@ -173,9 +173,10 @@ def add_counts(a: Column, b: Column) -> Column:
 
 
 def single_hit_counts(token: Column, keywords: Sequence[str]) -> tuple[Column, Column]:
-    """(applies, counts) for the common token holding exactly one keyword occurrence.
+    """(applies, counts) for the common tokens holding at most one keyword occurrence.
 
-    When exactly one keyword occurs in the token, it occurs once (no later,
+    A token without any of the keywords has no hit.  When exactly one
+    keyword occurs in the token, it occurs once (no later,
     possibly overlapping, occurrence), and deleting it leaves no keyword,
     the consuming loop can only find that one hit.  These are plain
     expressions with the keywords as literals, far cheaper than the loop.
@@ -187,7 +188,7 @@ def single_hit_counts(token: Column, keywords: Sequence[str]) -> tuple[Column, C
         once = F.call_function("locate", F.lit(k), token, p + 1) == 0
         rest = F.overlay(token, F.lit(""), p, F.lit(len(k)))
         applies = F.when(p > 0, once & ~contains_any(rest, keywords)).otherwise(applies)
-    applies = (n_present == 1) & applies
+    applies = (n_present == 0) | ((n_present == 1) & applies)
     counts = F.array(*[(p > 0).cast("long") for p in pos])
     return applies, counts
 

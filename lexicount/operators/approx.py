@@ -12,21 +12,25 @@ from lexicount.operators.counts import line_counts
 from lexicount.operators.ranking import rank_signature, signature_histogram
 
 
-def approx_document_frequency(lines: DataFrame, keywords: Sequence[str], rsd: float = 0.005) -> DataFrame:
+def approx_document_frequency(lines: DataFrame, keywords: Sequence[str], lg_k: int = 14) -> DataFrame:
     """``(keyword, n_docs_est)``: documents containing each keyword, from HyperLogLog sketches.
 
-    Lines are counted where they lie; copies and the documents' many lines
+    Lines are counted where they lie: copies and a document's many lines
     need no de-duplication or per-document shuffle, because a sketch of
-    document ids ignores repeats.  Only one small sketch per keyword and
-    task is exchanged.
+    document ids ignores repeats.  Each task sends one small sketch per
+    keyword; ``lg_k = 14`` gives a relative standard error near 0.8%, and
+    small counts are exact.
     """
     per_line = line_counts(lines, [list(keywords)], True, ("doc_id",), ())
-    est = [
-        F.approx_count_distinct(F.when(F.col(f"n{i}") > 0, F.col("doc_id")), rsd).alias(f"d{i}")
-        for i in range(len(keywords))
-    ]
-    items = F.array(*[F.struct(F.lit(k).alias("keyword"), F.col(f"d{i}").cast("double").alias("n_docs_est")) for i, k in enumerate(keywords)])
-    return per_line.agg(*est).select(F.inline(items)).where(F.col("n_docs_est") > 0)
+    hits = _unpivot_hits(per_line, keywords)
+    return hits.groupBy("keyword").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("doc_id", lg_k)).cast("double").alias("n_docs_est")
+    )
+
+
+def _unpivot_hits(per_line: DataFrame, keywords: Sequence[str]) -> DataFrame:
+    items = F.array(*[F.struct(F.lit(k).alias("keyword"), F.col(f"n{i}").alias("n")) for i, k in enumerate(keywords)])
+    return per_line.select("doc_id", F.inline(F.filter(items, lambda x: x["n"] > 0)))
 
 
 def approx_count_quantiles(counts: DataFrame, accuracy: int = 10_000) -> DataFrame:
