@@ -29,7 +29,7 @@ from lexicount.sources.tables import (
 
 LINE_ROW_SCHEMA = "doc_id string, line_no bigint, line string, update_id bigint"
 COUNT_ROW_SCHEMA = "doc_id string, keyword string, n bigint"
-DEFAULT_AS_OF = dt.datetime(2024, 4, 1, 0, 0, 0)
+DEFAULT_AS_OF = dt.datetime(2024, 4, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
 
 
 def _updates(spark: SparkSession, tables_dir: str) -> DataFrame:
