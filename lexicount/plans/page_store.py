@@ -94,20 +94,41 @@ class PageStore:
         empty = self.spark.createDataFrame([], "doc_id string, fetched_at timestamp, update_id bigint, op string")
         empty.withColumn("bucket", F.lit(0)).write.mode("overwrite").partitionBy("bucket").parquet(self.versions_path)
 
+    def _touched_buckets(self, changed: DataFrame) -> list[int]:
+        """Bucket ids of the changed pages; at most ``buckets`` values, so safe to collect."""
+        rows = changed.select(self.bucket_of(F.col("doc_id")).alias("b")).distinct().collect()
+        return sorted(r.b for r in rows)
+
+    def _bucket_rows(self, path: str, buckets: list[int], columns: list[str]) -> DataFrame | None:
+        """Rows of the given buckets only: the filter on the partition column prunes the rest."""
+        df = _read_or_none(self.spark, path)
+        if df is None:
+            return None
+        return df.where(F.col("bucket").isin(buckets) & F.col("doc_id").isNotNull()).select(*columns, "bucket")
+
+    def _markers(self, buckets: list[int], schema: str) -> DataFrame:
+        fields = [f.split() for f in schema.split(",")]
+        rows = [tuple([None] * len(fields) + [b]) for b in buckets]
+        return self.spark.createDataFrame(rows, f"{schema}, bucket int")
+
     def replace_pages(self, changed: DataFrame, fresh: DataFrame) -> None:
         """Replaces every row of the ``changed`` pages (``doc_id``) with ``fresh`` rows.
 
-        Only the buckets that hold a changed page are rewritten.
+        Only the buckets that hold a changed page are read and rewritten.
         """
         cols = self.columns
-        touched = changed.select(self.bucket_of(F.col("doc_id")).alias("bucket")).distinct()
-        old_rows = self.rows().withColumn("bucket", self.bucket_of(F.col("doc_id")))
-        kept = old_rows.join(touched, "bucket", "left_semi").join(changed.select("doc_id"), "doc_id", "left_anti")
+        touched = self._touched_buckets(changed)
+        if not touched:
+            return
         new = fresh.select(*cols).withColumn("bucket", self.bucket_of(F.col("doc_id")))
-        markers = touched.select(
-            *[F.lit(None).cast(f.split()[1]).alias(f.split()[0]) for f in self.row_schema.split(",")], "bucket"
-        )
-        self._write_buckets(kept.select(*cols, "bucket").unionByName(new).unionByName(markers), self.rows_path, "rows")
+        parts = [new, self._markers(touched, self.row_schema)]
+        old = self._bucket_rows(self.rows_path, touched, cols)
+        if old is not None:
+            parts.append(old.join(changed.select("doc_id"), "doc_id", "left_anti"))
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        self._write_buckets(out, self.rows_path, "rows")
 
     def apply(self, candidates: DataFrame, rows_for: Callable[[DataFrame], DataFrame]) -> int:
         """Applies page versions that are newer than the ones already applied.
@@ -132,16 +153,17 @@ class PageStore:
             return 0
         self.replace_pages(newer.select("doc_id"), rows_for(newer))
 
-        touched = newer.select(self.bucket_of(F.col("doc_id")).alias("bucket")).distinct()
-        old_versions = self.versions().withColumn("bucket", self.bucket_of(F.col("doc_id")))
-        kept_v = old_versions.join(touched, "bucket", "left_semi").join(newer.select("doc_id"), "doc_id", "left_anti")
-        fresh_v = newer.select(*VERSION_COLUMNS).withColumn("bucket", self.bucket_of(F.col("doc_id")))
-        markers_v = touched.select(
-            F.lit(None).cast("string").alias("doc_id"),
-            F.lit(None).cast("timestamp").alias("fetched_at"),
-            F.lit(None).cast("long").alias("update_id"),
-            F.lit(None).cast("string").alias("op"),
-            "bucket",
-        )
-        self._write_buckets(kept_v.unionByName(fresh_v).unionByName(markers_v), self.versions_path, "versions")
+        touched = self._touched_buckets(newer)
+        version_schema = "doc_id string, fetched_at timestamp, update_id bigint, op string"
+        parts = [
+            newer.select(*VERSION_COLUMNS).withColumn("bucket", self.bucket_of(F.col("doc_id"))),
+            self._markers(touched, version_schema),
+        ]
+        old = self._bucket_rows(self.versions_path, touched, list(VERSION_COLUMNS))
+        if old is not None:
+            parts.append(old.join(newer.select("doc_id"), "doc_id", "left_anti"))
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        self._write_buckets(out, self.versions_path, "versions")
         return n_changed
