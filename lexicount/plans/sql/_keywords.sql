@@ -27,6 +27,14 @@ lines AS (
              OR regexp_extract(file_path, '([^/]*)$', 1) LIKE '.%')
   GROUP BY file_path, byte_offset
 ),
+toks AS (
+  SELECT doc_id, byte_offset, unnest(l) AS tok, generate_subscripts(l, 1) AS token_no
+  FROM (SELECT doc_id, byte_offset, regexp_extract_all(low, '[^ \t\n\r\f]+') AS l FROM lines) x
+),
+plain AS (
+  SELECT doc_id, keyword, CAST(sum((length(low) - length(replace(low, keyword, ''))) // length(keyword)) AS BIGINT) AS n
+  FROM lines, kw WHERE low IS NOT NULL GROUP BY doc_id, keyword
+),
 hit_toks AS (
   SELECT doc_id, byte_offset, tok FROM (
     SELECT doc_id, byte_offset, unnest(regexp_extract_all(low, '[^ \t\n\r\f]+')) AS tok FROM lines
