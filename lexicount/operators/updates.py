@@ -15,11 +15,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexicount.functions.text import is_hidden_path
 from lexicount.operators.counts import text_keyword_counts
+from lexicount.operators.sequence import previous_in_order
 
 UPDATE_COLUMNS = ("update_id", "file_path", "op", "fetched_at", "arrived_at", "content_type", "body")
 
@@ -119,17 +120,17 @@ def keyword_count_changes(
 
     ``baseline_counts`` is the count table of the loaded corpus.  Versions
     of a page are chained by fetch order; the version before the first
-    update is the baseline page.  A page's chain is ordered with a window,
-    over three small columns per update.
+    update is the baseline page.  The chain is built with
+    :func:`previous_in_order`, so a page updated very often is spread over
+    many tasks.
     """
     ups = distinct_updates(page_updates).where(
         ~((F.col("op") == "put") & F.col("body").isNull()) & ~is_hidden_path(F.col("file_path"))
     )
-    chain = ups.select(
-        "update_id",
-        F.col("file_path").alias("doc_id"),
-        F.lag("update_id").over(Window.partitionBy("file_path").orderBy("fetched_at", "update_id")).alias("prev_id"),
-    )
+    chain = previous_in_order(
+        ups.select(F.col("file_path").alias("doc_id"), "fetched_at", "update_id"),
+        "doc_id", ["fetched_at", "update_id"], "update_id", "prev_id",
+    ).select("update_id", "doc_id", "prev_id")
     version_counts = update_keyword_counts(ups.where(F.col("op") == "put"), keywords).select(
         F.col("update_id").alias("vid"), "keyword", "n"
     )
