@@ -13,10 +13,11 @@ the byte order Spark uses to compare strings.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexicount.functions.text import format_count_label
+from lexicount.operators.sequence import number_in_order
 
 
 def ranked_keywords(counts: DataFrame, group_cols: tuple[str, ...] = ()) -> DataFrame:
@@ -99,12 +100,11 @@ def signature_histogram(signatures: DataFrame, group_cols: tuple[str, ...] = ())
 def with_report_position(report: DataFrame) -> DataFrame:
     """Adds ``position``: 1.. by n_docs descending, then signature.
 
-    A histogram has one row per distinct ranking, bounded by the number of
-    orderings of the keyword list and in practice small, so one global
-    window over it is cheap.
+    A histogram can have as many rows as documents when the keyword list is
+    long, so the numbering is a distributed sort, not a global window; pass
+    a saved table, as the report jobs do.
     """
-    w = Window.orderBy(F.col("n_docs").desc(), F.col("signature"))
-    return report.withColumn("position", F.row_number().over(w).cast("int"))
+    return number_in_order(report, [F.col("n_docs").desc(), F.col("signature")])
 
 
 def winner_margin(counts: DataFrame) -> DataFrame:

@@ -29,3 +29,26 @@ def previous_in_order(df: DataFrame, key: str, order: Sequence[str], value: str,
     )
     filled = local.join(carry, ["_pid", key], "left").withColumn(out, F.coalesce(F.col(out), F.col("_carry")))
     return filled.drop("_pid", "_carry")
+
+
+def number_in_order(df: DataFrame, order: Sequence, out: str = "position") -> DataFrame:
+    """Adds ``out``: 1, 2, ... in the global order ``order`` (which must have no ties).
+
+    A window without partitions would move every row into one task.  Here
+    the rows are sorted with a range-partitioned sort; each row's id from
+    ``monotonically_increasing_id`` holds its partition and its place in the
+    partition, and the per-partition row counts (one row per partition, so
+    bounded and safe to collect) give each partition's offset.  The input
+    is evaluated twice, so it should be a saved table or otherwise
+    deterministic.
+    """
+    ordered = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
+    part = F.shiftright(F.col("_mid"), 33)
+    sizes = sorted((r["p"], r["n"]) for r in ordered.groupBy(part.alias("p")).agg(F.count(F.lit(1)).alias("n")).collect())
+    offsets, total = [], 0
+    for p, n in sizes:
+        offsets += [F.lit(p), F.lit(total)]
+        total += n
+    offset = F.create_map(*offsets)[part] if offsets else F.lit(0).cast("long")
+    local = F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))
+    return ordered.withColumn(out, (offset + local + 1).cast("int")).drop("_mid")

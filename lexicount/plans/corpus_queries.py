@@ -177,7 +177,10 @@ def sorted_report(spark: SparkSession, tables_dir: str, list_id: int = DEFAULT_L
     """The legacy signature report numbered by key bytes, written as one ordered file."""
     out = output_dir(spark, "sorted_report", tables_dir, list_id)
     report = ranking.signature_histogram(ranking.rank_signature_legacy(_counts(spark, tables_dir, list_id)))
-    return jobs.sorted_report(report, "signature", out).select("position", "signature", "n_docs")
+    report.write.mode("overwrite").parquet(out + "_counts")
+    numbered = jobs.sorted_report(spark.read.parquet(out + "_counts"), "signature", out)
+    numbered.write.mode("overwrite").parquet(out + "_table")
+    return spark.read.parquet(out + "_table").select("position", "signature", "n_docs")
 
 
 def staged_reports(spark: SparkSession, tables_dir: str, list_id: int = DEFAULT_LIST) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from lexicount.functions.text import format_count_key, split_last
 from lexicount.operators import ranking
+from lexicount.operators.sequence import number_in_order
 from lexicount.operators.counts import keyword_counts
 from lexicount.sources.kvtext import read_kv_text, write_kv_text
 
@@ -73,8 +74,8 @@ def rank_signature_report(counts: DataFrame, out_dir: str, save_counts: bool = T
     saved = _stage_counts(counts, out_dir, save_counts)
     _save(ranking.keyword_profile(saved), os.path.join(out_dir, "profiles"))
     sigs = ranking.rank_signature(saved)
-    hist = ranking.with_report_position(ranking.signature_histogram(sigs))
-    hist = _save(hist, os.path.join(out_dir, "histogram_table"))
+    counted = _save(ranking.signature_histogram(sigs), os.path.join(out_dir, "histogram_counts"))
+    hist = _save(ranking.with_report_position(counted), os.path.join(out_dir, "histogram_table"))
     write_kv_text(hist, F.col("signature"), F.col("n_docs"), os.path.join(out_dir, "histogram"),
                   single_file=True, order_by=[F.col("position")])
     return hist.select("signature", "n_docs", "position")
@@ -93,12 +94,11 @@ def rank_signature_report_legacy(counts: DataFrame, out_dir: str, save_counts: b
 def sorted_report(report: DataFrame, key: str, out_dir: str | None = None) -> DataFrame:
     """Numbers report rows by the bytes of ``key`` (Spark compares strings as unsigned UTF-8).
 
-    A report holds one row per keyword or ranking, so a single ordered file
-    is cheap; the optional text output is that file.
+    Numbering is a distributed sort (:func:`number_in_order`), so ``report``
+    should be a saved table.  The optional text output is one ordered file,
+    as the report is read by people.
     """
-    from pyspark.sql import Window
-
-    out = report.withColumn("position", F.row_number().over(Window.orderBy(F.col(key))).cast("int"))
+    out = number_in_order(report, [F.col(key)])
     if out_dir is not None:
         write_kv_text(out, F.col(key), F.col("n_docs"), out_dir, single_file=True, order_by=[F.col("position")])
     return out

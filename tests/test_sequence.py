@@ -19,3 +19,19 @@ def test_matches_a_window_with_a_dominant_group(spark):
         assert got == exp
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+
+def test_numbering_matches_row_number(spark):
+    from lexicount.operators.sequence import number_in_order
+
+    spark.conf.set("spark.sql.shuffle.partitions", "7")
+    try:
+        df = spark.createDataFrame([(f"s{i:04d}", (i * 37) % 11) for i in range(300)], "signature string, n_docs long")
+        got = {r.signature: r.position for r in number_in_order(df, [F.col("n_docs").desc(), F.col("signature")]).collect()}
+        w = Window.orderBy(F.col("n_docs").desc(), F.col("signature"))
+        exp = {r.signature: r.p for r in df.withColumn("p", F.row_number().over(w)).collect()}
+        assert got == exp
+        empty = spark.createDataFrame([], "signature string, n_docs long")
+        assert number_in_order(empty, ["signature"]).collect() == []
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
