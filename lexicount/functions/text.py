@@ -161,7 +161,15 @@ def consuming_counts(token: Column, keywords: Sequence[str]) -> Column:
     """
     specs = F.array(*[_keyword_spec(k) for k in keywords])
     start = F.struct(token.alias("rem"), F.array().cast("array<bigint>").alias("counts"))
-    return F.aggregate(specs, start, _consume_one)["counts"]
+
+    def per_keyword(state: Column, spec: Column) -> Column:
+        absent = F.struct(
+            state["rem"].alias("rem"),
+            F.array_append(state["counts"], F.lit(0).cast("long")).alias("counts"),
+        )
+        return F.when(F.instr(state["rem"], spec["kw"]) == 0, absent).otherwise(_consume_one(state, spec))
+
+    return F.aggregate(specs, start, per_keyword)["counts"]
 
 
 def zero_counts(k: int) -> Column:
@@ -194,9 +202,17 @@ def single_hit_counts(token: Column, keywords: Sequence[str]) -> tuple[Column, C
 
 
 def token_consuming_counts(token: Column, keywords: Sequence[str]) -> Column:
-    """Consuming counts of one token, taking the single-hit shortcut where it is exact."""
+    """Consuming counts of one token, taking the single-hit shortcut where it is exact.
+
+    Inside a lambda nothing is shared between expressions, so the cheapest
+    test, whether any keyword occurs at all, comes first.
+    """
     applies, quick = single_hit_counts(token, keywords)
-    return F.when(applies, quick).otherwise(consuming_counts(token, keywords))
+    return (
+        F.when(~contains_any(token, keywords), zero_counts(len(keywords)))
+        .when(applies, quick)
+        .otherwise(consuming_counts(token, keywords))
+    )
 
 
 def line_consuming_counts(lower_line: Column, keyword_groups: Sequence[Sequence[str]]) -> Column:
