@@ -180,39 +180,36 @@ def add_counts(a: Column, b: Column) -> Column:
     return F.zip_with(a, b, lambda x, y: x + y)
 
 
-def single_hit_counts(token: Column, keywords: Sequence[str]) -> tuple[Column, Column]:
-    """(applies, counts) for the common tokens holding at most one keyword occurrence.
-
-    A token without any of the keywords has no hit.  When exactly one
-    keyword occurs in the token, it occurs once (no later,
-    possibly overlapping, occurrence), and deleting it leaves no keyword,
-    the consuming loop can only find that one hit.  These are plain
-    expressions with the keywords as literals, far cheaper than the loop.
-    """
-    pos = [F.instr(token, F.lit(k)) for k in keywords]
-    n_present = sum(((p > 0).cast("int") for p in pos[1:]), (pos[0] > 0).cast("int"))
-    applies = F.lit(False)
-    for k, p in reversed(list(zip(keywords, pos))):
-        once = F.call_function("locate", F.lit(k), token, p + 1) == 0
-        rest = F.overlay(token, F.lit(""), p, F.lit(len(k)))
-        applies = F.when(p > 0, once & ~contains_any(rest, keywords)).otherwise(applies)
-    applies = (n_present == 0) | ((n_present == 1) & applies)
-    counts = F.array(*[(p > 0).cast("long") for p in pos])
-    return applies, counts
-
-
 def token_consuming_counts(token: Column, keywords: Sequence[str]) -> Column:
-    """Consuming counts of one token, taking the single-hit shortcut where it is exact.
+    """Consuming counts of one token, taking an exact shortcut for the common tokens.
 
-    Inside a lambda nothing is shared between expressions, so the cheapest
-    test, whether any keyword occurs at all, comes first.
+    Inside a lambda nothing is shared between expressions, so the first
+    position of every keyword is computed once, as an array, and the
+    shortcut is derived from it: no keyword present gives zeros; exactly
+    one present, occurring once, and leaving no keyword when deleted gives
+    a single hit.  Everything else runs the loop.
     """
-    applies, quick = single_hit_counts(token, keywords)
-    return (
-        F.when(~contains_any(token, keywords), zero_counts(len(keywords)))
-        .when(applies, quick)
-        .otherwise(consuming_counts(token, keywords))
-    )
+    kw_arr = F.array(*[F.lit(k) for k in keywords])
+
+    def decide(pos: Column) -> Column:
+        present = F.transform(pos, lambda p: p > 0)
+        n_present = F.size(F.filter(pos, lambda p: p > 0))
+        idx = F.array_position(present, True).cast("int")
+        kw = F.element_at(kw_arr, idx)
+        first = F.element_at(pos, idx)
+        once = F.call_function("locate", kw, token, first + 1) == 0
+        leaves_none = ~_let(
+            F.overlay(token, F.lit(""), first, F.length(kw)),
+            lambda rest: F.exists(kw_arr, lambda k: F.instr(rest, k) > 0),
+        )
+        quick = F.transform(pos, lambda p: (p > 0).cast("long"))
+        return (
+            F.when(n_present == 0, zero_counts(len(keywords)))
+            .when((n_present == 1) & once & leaves_none, quick)
+            .otherwise(consuming_counts(token, keywords))
+        )
+
+    return _let(F.transform(kw_arr, lambda k: F.instr(token, k)), decide)
 
 
 def line_consuming_counts(lower_line: Column, keyword_groups: Sequence[Sequence[str]]) -> Column:
