@@ -67,6 +67,14 @@ class PageStore:
             return self.spark.createDataFrame([], self.row_schema)
         return df.where(F.col("doc_id").isNotNull()).select(*self.columns)
 
+    def rows_of(self, docs: DataFrame) -> DataFrame:
+        """Rows of the pages in ``docs`` (``doc_id``), reading only the buckets that hold them."""
+        touched = self._touched_buckets(docs)
+        df = self._bucket_rows(self.rows_path, touched, self.columns) if touched else None
+        if df is None:
+            return self.spark.createDataFrame([], self.row_schema)
+        return df.join(docs.select("doc_id").distinct(), "doc_id", "left_semi").select(*self.columns)
+
     def versions(self) -> DataFrame:
         df = _read_or_none(self.spark, self.versions_path)
         if df is None:

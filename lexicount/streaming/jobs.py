@@ -212,17 +212,21 @@ def streaming_corpus_counts(
         hits = line_counts(lines, [kws]).select(
             "doc_id", "byte_offset", F.array(*[F.col(f"n{i}") for i in range(len(kws))]).alias("counts")
         )
-        known = line_store.rows().select("doc_id", "byte_offset")
+        staged_hits = os.path.join(out_dir, "_batch_hits")
+        hits.write.mode("overwrite").parquet(staged_hits)
+        hits = spark.read.parquet(staged_hits)
+        # Only the buckets of the batch's documents are read back.
+        known = line_store.rows_of(hits.select("doc_id")).select("doc_id", "byte_offset")
         new = hits.join(known, ["doc_id", "byte_offset"], "left_anti")
         staged = os.path.join(out_dir, "_new_lines")
         new.write.mode("overwrite").parquet(staged)
         new = spark.read.parquet(staged)
-        changed = new.select("doc_id").distinct()
         if new.isEmpty():
             return
-        old = line_store.rows().join(changed, "doc_id", "left_semi")
+        changed = new.select("doc_id").distinct()
+        old = line_store.rows_of(changed)
         line_store.replace_pages(changed, old.unionByName(new))
-        doc_lines = line_store.rows().join(changed, "doc_id", "left_semi")
+        doc_lines = line_store.rows_of(changed)
         wide = doc_lines.groupBy("doc_id").agg(*[F.sum(F.col("counts")[i]).alias(f"n{i}") for i in range(len(kws))])
         fresh = _unpivot(wide, [(None, k) for k in kws], False).select("doc_id", "keyword", "n")
         count_store.replace_pages(changed, fresh)
