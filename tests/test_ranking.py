@@ -111,3 +111,9 @@ def test_keyword_stats(spark, counts):
     assert co[("politics", "sports")] == 5 and co[("agriculture", "education")] == 4
     shares = stats.keyword_share_per_document(counts).groupBy("doc_id").sum("share").collect()
     assert all(abs(r[1] - 1.0) < 1e-9 for r in shares)
+
+
+def test_cooccurrence_ways_agree(counts):
+    short = sorted(map(tuple, stats.keyword_cooccurrence(counts, KW).collect()))
+    long_way = sorted(map(tuple, stats.keyword_cooccurrence(counts, KW, pair_sums_max=2).collect()))
+    assert short == long_way and len(short) == 6
