@@ -77,7 +77,7 @@ def rank_signature(counts: DataFrame, group_cols: tuple[str, ...] = ()) -> DataF
 
 
 def rank_signature_legacy(counts: DataFrame, group_cols: tuple[str, ...] = ()) -> DataFrame:
-    """``(*group_cols, doc_id, signature)``: the recorded layout.
+    """``(*group_cols, doc_id, signature)``: the legacy layout.
 
     Ascending by count, one keyword per count (the last in code-point
     order), each keyword followed by a comma.

@@ -168,7 +168,7 @@ def rank_signature_report(spark: SparkSession, tables_dir: str, list_id: int = D
 
 
 def rank_signature_report_legacy(spark: SparkSession, tables_dir: str, list_id: int = DEFAULT_LIST) -> DataFrame:
-    """Q3 in the recorded layout, with its stages saved."""
+    """Q3 in the legacy layout, with its stages saved."""
     out = output_dir(spark, "rank_signature_report_legacy", tables_dir, list_id)
     return jobs.rank_signature_report_legacy(_counts(spark, tables_dir, list_id), out)
 

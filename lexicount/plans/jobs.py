@@ -82,7 +82,7 @@ def rank_signature_report(counts: DataFrame, out_dir: str, save_counts: bool = T
 
 
 def rank_signature_report_legacy(counts: DataFrame, out_dir: str, save_counts: bool = True) -> DataFrame:
-    """Q3 as recorded: ascending, tied keywords collapsed, trailing comma; text ordered by key bytes."""
+    """Q3 in the legacy layout: ascending, tied keywords collapsed, trailing comma; text ordered by key bytes."""
     saved = _stage_counts(counts, out_dir, save_counts)
     hist = ranking.signature_histogram(ranking.rank_signature_legacy(saved))
     hist = _save(hist, os.path.join(out_dir, "histogram_table"))

@@ -44,7 +44,7 @@ def read_text_folder(spark: SparkSession, folder: str, recursive: bool = True) -
 
     Spark's file index already skips names starting with '_' or '.', as
     Hadoop does.  ``doc_id`` is the file URI as Spark reports it.  A missing
-    folder raises, as the reference job fails on a missing input.
+    folder raises, so a job never runs on an empty corpus by mistake.
     """
     reader = spark.read.option("recursiveFileLookup", str(recursive).lower())
     df = reader.text(folder)
