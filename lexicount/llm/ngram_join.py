@@ -27,6 +27,7 @@ PERCENT = 80
 SLOTS = 1 << 20
 RANK_SHIFT = np.uint64(59)
 BLOCK_SETS = 4096
+FIRST_GROUPS = 16
 
 
 def gram_sets(texts: pa.Array, ranks: np.ndarray | None, n: int = GRAM_WORDS) -> tuple[np.ndarray, np.ndarray]:
@@ -98,6 +99,43 @@ def common_slots(docs: DataFrame, n: int) -> np.ndarray:
     return ranks
 
 
+def cell_counts(grams: np.ndarray) -> bytes:
+    """How many of a set's n-grams fall in each of its cells, of which there is one for two to four n-grams."""
+    n_cells = 1 << max(4, (len(grams) // 4).bit_length())
+    return np.bincount(grams.astype(np.int64) & (n_cells - 1), minlength=n_cells).clip(max=255).astype(np.uint8).tobytes()
+
+
+def may_link(sizes: np.ndarray, cells: list[bytes], earlier: list[list[int]], percent: int) -> np.ndarray:
+    """Which sets of a group have a partner in it that they don't meet before and whose overlap could suffice.
+
+    ``earlier``: for each set, groups before this one that it is in. Two sets
+    share at most the sum over all cells of the smaller count. Sets of sizes
+    that can link have as many cells, or twice as many; those are folded.
+    """
+    out = np.zeros(len(sizes), dtype=bool)
+    members: dict[int, int] = {}  # of each earlier group, as bits
+    for k, groups in enumerate(earlier):
+        for g in groups:
+            members[g] = members.get(g, 0) | 1 << k
+    counts = [np.frombuffer(c, np.uint8) for c in cells]
+    for k in range(len(sizes)):
+        if out[k]:
+            continue
+        left = ((1 << len(sizes)) - 1) ^ (1 << k)
+        for g in earlier[k]:
+            left &= ~members[g]
+        bits = np.frombuffer(left.to_bytes(len(sizes) // 8 + 1, "little"), np.uint8)
+        others = np.flatnonzero(np.unpackbits(bits, bitorder="little"))
+        others = others[np.minimum(sizes[others], sizes[k]) * 100 >= np.maximum(sizes[others], sizes[k]) * percent]
+        for o in others.tolist():
+            width = min(len(counts[k]), len(counts[o]))
+            a, b = (x if len(x) == width else x.reshape(-1, width).sum(0) for x in (counts[k], counts[o]))
+            if (100 + percent) * int(np.minimum(a, b).sum()) >= percent * int(sizes[k] + sizes[o]):
+                out[k] = out[o] = True
+                break
+    return out
+
+
 class Node:
     """A run of n-grams that all sets below share, the set that ends after it, and the ways on."""
 
@@ -181,7 +219,7 @@ class PrefixTree:
 
 
 def _sets(docs: DataFrame, ranks: np.ndarray, percent: int, n: int) -> DataFrame:
-    """``(doc_id, set_id, size, first_grams)``; the first n-grams of a set come once from each task."""
+    """``(doc_id, set_id, size, first_grams, cells)``; the last two come once for each set and task."""
 
     def run(batches):
         sent: set[int] = set()
@@ -189,25 +227,29 @@ def _sets(docs: DataFrame, ranks: np.ndarray, percent: int, n: int) -> DataFrame
             for part in slices(batch, "text"):
                 grams, at = gram_sets(part.column(1), ranks, n)
                 sizes, ids = np.diff(at), set_ids(grams, at)
-                firsts = []
+                firsts, cells = [], []
                 for k, (set_id, size) in enumerate(zip(ids.tolist(), sizes.tolist())):
                     new = size and set_id not in sent
                     firsts.append(grams[at[k] : at[k] + size + size * -percent // 100 + 1].astype(np.int64) if new else None)
+                    cells.append(cell_counts(grams[at[k] : at[k + 1]]) if new else None)
                     sent.add(set_id)
                 if len(sent) > 1_000_000:
                     sent.clear()
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(ids), pa.array(sizes), pa.array(firsts, pa.list_(pa.int64()))],
-                    names=["doc_id", "set_id", "size", "first_grams"],
+                    [
+                        part.column(0), pa.array(ids), pa.array(sizes), pa.array(firsts, pa.list_(pa.int64())),
+                        pa.array(cells, pa.binary()),
+                    ],
+                    names=["doc_id", "set_id", "size", "first_grams", "cells"],
                 )
 
     return docs.select("doc_id", "text").mapInArrow(
-        run, "doc_id bigint, set_id bigint, size bigint, first_grams array<bigint>"
+        run, "doc_id bigint, set_id bigint, size bigint, first_grams array<bigint>, cells binary"
     )
 
 
 def _meetings(sets: DataFrame) -> DataFrame:
-    """``(gram, set_id, group)``: the first n-grams that different sets share, and blocks of their sets.
+    """``(gram, block_a, block_b, set_id)``: groups of sets that share one of their first n-grams.
 
     Where several n-grams bring the same sets together, the first in order
     stands for all. More than ``BLOCK_SETS`` sets are dealt to blocks, and each
@@ -229,7 +271,92 @@ def _meetings(sets: DataFrame) -> DataFrame:
         shared.join(chosen.select("gram", blocks.alias("blocks")), "gram")
         .withColumn("own", own)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("gram", "set_id", F.least("own", "other").alias("block_a"), F.greatest("own", "other").alias("block_b"))
+        .select("gram", F.least("own", "other").alias("block_a"), F.greatest("own", "other").alias("block_b"), "set_id")
+    )
+
+
+GROUP = ("gram", "block_a", "block_b")
+
+
+def _promising(meetings: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The rows of ``meetings`` whose set can link with another that it meets in this group first."""
+    cells = sets.where("cells is not null").select("set_id", "size", "cells").dropDuplicates(["set_id"])
+    firsts = meetings.groupBy("set_id").agg(
+        F.slice(F.array_sort(F.collect_set("gram")), 1, FIRST_GROUPS).alias("firsts")
+    )
+
+    def keep(batches):
+        for rows in _groups(batches, len(GROUP)):
+            _, _, _, ids, sizes, held, earlier = zip(*rows)
+            good = np.flatnonzero(may_link(np.array(sizes), held, earlier, percent))
+            yield _batch([(*rows[k][:3], ids[k]) for k in good], [*GROUP, "set_id"])
+
+    dealt = meetings.join(cells.join(firsts, "set_id"), "set_id")
+    dealt = dealt.select(*GROUP, "set_id", "size", "cells", F.filter("firsts", lambda g: g < F.col("gram")).alias("earlier"))
+    dealt = dealt.repartition(*GROUP).sortWithinPartitions(*GROUP)
+    return saved(dealt.mapInArrow(keep, "gram bigint, block_a bigint, block_b bigint, set_id bigint"), "ngram_join")
+
+
+def _groups(batches, n_keys: int):
+    """Lists of rows with equal first columns; the rows come sorted by them."""
+    rows: list[tuple] = []
+    for batch in batches:
+        for row in zip(*[c.to_pylist() for c in batch.columns]):
+            if rows and rows[0][:n_keys] != row[:n_keys]:
+                yield rows
+                rows = []
+            rows.append(row)
+    if rows:
+        yield rows
+
+
+def _batch(rows: list[tuple], names: list[str]) -> pa.RecordBatch:
+    columns = zip(*rows) if rows else [()] * len(names)
+    return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=names)
+
+
+def _links(docs: DataFrame, named: DataFrame, meetings: DataFrame, ranks: np.ndarray, percent: int, n: int) -> DataFrame:
+    """``(a, b)``: links that connect all sets of each group that similar sets connect, by prefix trees."""
+    wanted = meetings.join(named, "set_id").groupBy("node").agg(F.collect_list(F.struct(*GROUP, "set_id")).alias("groups"))
+    texts = docs.select("doc_id", "text").join(wanted, F.col("doc_id") == F.col("node")).select("text", "groups")
+
+    def send(batches):
+        for batch in batches:
+            for part in slices(batch, "text"):
+                grams, at = gram_sets(part.column(0), ranks, n)
+                ids, grams = set_ids(grams, at), grams.astype(np.int64)
+                rows = []
+                for k, groups in enumerate(part.column(1).to_pylist()):
+                    own = grams[at[k] : at[k + 1]]
+                    for g in groups:
+                        if g["set_id"] == ids[k]:  # a repeated doc_id brings other texts too
+                            rest = own[np.searchsorted(own, g["gram"]) + 1 :]
+                            rows.append((*g.values(), len(own), rest.tobytes()))
+                        if len(rows) >= 500:
+                            yield from sent(rows)
+                            rows = []
+                yield from sent(rows)
+
+    def sent(rows):
+        if rows:
+            columns = list(zip(*rows))
+            arrays = [*(pa.array(c, pa.int64()) for c in columns[:5]), pa.array(columns[5], pa.binary())]
+            yield pa.RecordBatch.from_arrays(arrays, names=[*GROUP, "set_id", "size", "rest"])
+
+    def link(batches):
+        for rows in _groups(batches, len(GROUP)):
+            tree = PrefixTree(percent)
+            for row in rows:
+                tree.add(np.frombuffer(row[5], dtype=np.int64), row[4])
+            yield _batch([(rows[a][3], rows[b][3]) for a, b in tree.links], ["a", "b"])
+
+    kinds = "gram bigint, block_a bigint, block_b bigint, set_id bigint, size bigint, rest binary"
+    dealt = texts.mapInArrow(send, kinds).repartition(*GROUP).sortWithinPartitions(*GROUP, "set_id")
+    names = named.select("set_id", "node")
+    pairs = dealt.mapInArrow(link, "a bigint, b bigint").distinct()
+    return (
+        pairs.join(names.toDF("a", "node_a"), "a").join(names.toDF("b", "node_b"), "b")
+        .select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
     )
 
 
@@ -247,48 +374,9 @@ def similar_sets(docs: DataFrame, percent: int = PERCENT, n: int = GRAM_WORDS) -
     sets = saved(_sets(docs, ranks, percent, n), "ngram_join")
     named = sets.where("size > 0").groupBy("set_id").agg(F.min("doc_id").alias("node"))
     named = saved(named, "ngram_join")
-    meetings = saved(_meetings(sets), "ngram_join")
-
-    def grams(batches):
-        for batch in batches:
-            for part in slices(batch, "text"):
-                found, at = gram_sets(part.column(0), ranks, n)
-                ids, found = set_ids(found, at), found.astype(np.int64)
-                values = [found[a:b].tobytes() for a, b in zip(at[:-1], at[1:])]
-                yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(values, pa.binary())], names=["set_id", "grams"])
-
-    # One document for each set that meets others; a repeated doc_id may bring more texts, which fall out below.
-    holders = named.join(meetings.select("set_id").distinct(), "set_id", "left_semi").select("node").distinct()
-    texts = docs.join(holders, docs["doc_id"] == holders["node"], "left_semi").select("text")
-    full = saved(texts.mapInArrow(grams, "set_id bigint, grams binary"), "ngram_join").dropDuplicates(["set_id"])
-
-    def link(batches):
-        key, tree, members = None, None, []
-        for batch in batches:
-            columns = [batch.column(k).to_pylist() for k in range(5)]
-            out = []
-            for gram, a, b, set_id, held in zip(*columns):
-                if (gram, a, b) != key:
-                    if tree is not None:
-                        out += [(members[x], members[y]) for x, y in tree.links]
-                    key, tree, members = (gram, a, b), PrefixTree(percent), []
-                x = np.frombuffer(held, dtype=np.int64)
-                members.append(set_id)
-                tree.add(x[np.searchsorted(x, gram) + 1 :], len(x))
-            yield _pairs(out)
-        if tree is not None:
-            yield _pairs([(members[x], members[y]) for x, y in tree.links])
-
-    groups = ["gram", "block_a", "block_b"]
-    dealt = meetings.join(full, "set_id").select(*groups, "set_id", "grams")
-    dealt = dealt.repartition(*groups).sortWithinPartitions(*groups, "set_id")
-    pairs = saved(dealt.mapInArrow(link, "a bigint, b bigint").distinct(), "ngram_join")
+    meetings = _promising(saved(_meetings(sets), "ngram_join"), sets, percent)
+    groups_found = components(_links(docs, named, meetings, ranks, percent, n))
     names = named.select("set_id", "node")
-    links = (
-        pairs.join(names.toDF("a", "node_a"), "a").join(names.toDF("b", "node_b"), "b")
-        .select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
-    )
-    groups_found = components(links)
     of_set = names.join(groups_found, "node", "left").select("set_id", F.coalesce("component", "node").alias("component_id"))
     return (
         sets.join(of_set, "set_id", "left")
@@ -296,11 +384,6 @@ def similar_sets(docs: DataFrame, percent: int = PERCENT, n: int = GRAM_WORDS) -
     )
 
 
-def _pairs(rows: list[tuple[int, int]]) -> pa.RecordBatch:
-    a, b = zip(*rows) if rows else ((), ())
-    return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
-
-
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's group of near duplicates: five-word shingles, Jaccard similarity of 0.8 or more."""
     return similar_sets(documents(spark, tables_dir))
