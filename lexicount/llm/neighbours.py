@@ -34,13 +34,13 @@ def usable(v: Column) -> Column:
     return F.coalesce(v.isNotNull() & finite & F.exists(v, lambda x: x != 0), F.lit(False))
 
 
-def nearest(x: np.ndarray, k: int) -> np.ndarray:
-    """The rows of the ``k`` nearest other rows of each row."""
-    norms, out = (x**2).sum(1), []
-    for i in range(0, len(x), 1024):
-        far = norms - 2 * x[i : i + 1024] @ x.T
-        far[np.arange(len(far)), i + np.arange(len(far))] = np.inf
-        out.append(np.argpartition(far, k - 1, axis=1)[:, :k])
+def nearest(x: np.ndarray, among: np.ndarray, k: int) -> np.ndarray:
+    """The places in ``among`` of the ``k`` nearest vectors to each row of ``x``, without one equal to it."""
+    norms, out = (among**2).sum(1), []
+    for i in range(0, len(x), 128):
+        far = (x[i : i + 128] ** 2).sum(1)[:, None] + norms - 2 * x[i : i + 128] @ among.T
+        far[far < 1e-9 * norms.max()] = np.inf
+        out.append(np.argpartition(far, k - 1, axis=1)[:, :k].astype(np.int32))
     return np.concatenate(out)
 
 
@@ -126,13 +126,16 @@ def fit_router(vectors: DataFrame, total: int, sample_rows: int = SAMPLE_ROWS) -
         return None, 1
     share = min(1.0, 1.2 * sample_rows / total)
     drawn = vectors.select("embedding").sample(share, seed=3).limit(sample_rows).toArrow()["embedding"]
-    x = np.unique(np.array(drawn.to_pylist(), dtype=float), axis=0)
+    if not len(drawn):
+        return None, 1
+    x = drawn.combine_chunks().flatten().to_numpy(zero_copy_only=False).astype(float)
+    x = np.unique(x.reshape(len(drawn), -1), axis=0)
     if len(x) < max(2 * HELD_OUT, 4 * parts):
         return None, 1
     x = np.random.default_rng(1).permutation(x)
     held, x = x[:HELD_OUT], x[HELD_OUT:]
-    router = Router(x, balanced_parts(x, nearest(x, LINKS), parts), parts)
-    near = np.argpartition((x**2).sum(1) - 2 * held @ x.T, 9, axis=1)[:, :10]
+    router = Router(x, balanced_parts(x, nearest(x, x, LINKS), parts), parts)
+    near = nearest(held, x, 10)
     place = np.argsort(np.argsort(-router(held), axis=1), axis=1)  # of each part in each vector's order
     needed = np.take_along_axis(place, router(x).argmax(1)[near], 1)
     return router, int(np.quantile(needed, REACH)) + 1
