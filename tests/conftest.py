@@ -45,8 +45,3 @@ def odd_dir(data_root) -> str:
     if not os.path.isdir(path):
         pytest.skip("no odd tables next to the scale folders")
     return path
-
-
-def lines_df(spark, rows):
-    """A corpus line table ``(doc_id, byte_offset, line)`` from Python rows."""
-    return spark.createDataFrame(rows, "doc_id string, byte_offset bigint, line string")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import lines_df
+from line_tables import lines_df
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 

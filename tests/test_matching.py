@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import lines_df
+from line_tables import lines_df
 from hypothesis import given, settings
 from hypothesis import strategies as st
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import lines_df
+from line_tables import lines_df
 
 from lexicount.operators import ranking
 from lexicount.operators.counts import keyword_counts

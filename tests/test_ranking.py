@@ -91,7 +91,7 @@ def test_reports_and_reconciliation(spark, counts, tmp_path):
 
 
 def test_staged_reports_rerun_gives_same_rows(spark, tmp_path):
-    from conftest import lines_df
+    from line_tables import lines_df
 
     lines = lines_df(spark, [("a/x", 0, "sports politics sports"), ("a/y", 0, "education"), ("b/z", 0, "none")])
     first = sorted(map(tuple, jobs.staged_reports(lines, KW, str(tmp_path)).collect()))
