@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 import re
+from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -13,7 +15,7 @@ SPACE = "\t-\r \x85\xa0  -     　"
 
 WORDS = re.compile(f"[^{SPACE}]+")
 SPACED_WORDS = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
-CACHED_WORDS = 300_000
+CACHED_WORDS = 1_000_000
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -28,7 +30,8 @@ class TextEncoder:
     so each word is encoded once while it stays in the cache. Words carry the
     single space before them if the tokenizer keeps spaces. Strings of special
     tokens in a text count as ordinary text. Memory is bounded: at
-    ``CACHED_WORDS`` words the older half of the cache goes.
+    ``CACHED_WORDS`` words the newer half of the cache goes, since common words
+    come early.
     """
 
     def __init__(self, path: str, end_id: int):
@@ -50,13 +53,19 @@ class TextEncoder:
         get = cache.__getitem__
         ids = [np.frombuffer(b"".join([*map(get, ws), self.end]), dtype="<u4") for ws in words]
         if len(cache) > CACHED_WORDS:
-            self.cache = dict(list(cache.items())[len(cache) // 2 :])
+            self.cache = dict(islice(cache.items(), CACHED_WORDS // 2))
         return ids
 
 
+@lru_cache(maxsize=1)
+def text_encoder(path: str, end_id: int) -> TextEncoder:
+    """One encoder for each Python process, so that tasks in turn share its cache."""
+    return TextEncoder(path, end_id)
+
+
 def encoded(batches, path: str, end_id: int, slice_chars: int = 4_000_000):
     """``(doc_id, ids)`` lists for Arrow batches of ``doc_id, text``, a bounded number of characters at a time."""
-    encoder = TextEncoder(path, end_id)
+    encoder = text_encoder(path, end_id)
     for batch in batches:
         keys, texts = batch.column(0).to_pylist(), batch.column(1)
         start = size = 0
