@@ -43,7 +43,9 @@ def line_chunks(texts: pa.Array) -> dict[str, np.ndarray]:
     word_starts, _ = words(data, offsets)
     n_words = np.searchsorted(word_starts, line_ends) - np.searchsorted(word_starts, line_starts)
     hashes = span_hashes(data, line_starts, line_ends)
-    rolled = mixed(np.concatenate([[np.uint64(0)], hashes[:-1]]) * ROLL + hashes)
+    before = np.concatenate([np.zeros(1, np.uint64), hashes])[:-1]
+    before[first] = 0  # cuts must not depend on the text that happens to lie before
+    rolled = mixed(before * ROLL + hashes)
     long_line = n_words >= LONG_LINE_WORDS
     cut = (rolled % np.uint64(MEAN_LINES) == 0) | long_line  # after the line
     opens = first.copy()
@@ -100,7 +102,8 @@ def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
         .where("a != b").select("hash"),
         "line_chunks",
     )
-    copies = saved(_chunks(keyed, True).join(repeated, "hash"), "line_chunks")
+    # The same kind of join at every size: the repeated hashes grow with the corpus.
+    copies = saved(_chunks(keyed, True).join(repeated.hint("merge"), "hash"), "line_chunks")
     # Grouping by the bytes themselves compares them; equal hashes alone remove nothing.
     kept = copies.groupBy("chunk").agg(F.min(places).alias("p")).select("p.row_key", "p.start")
     gone = copies.select("row_key", "start").distinct().join(kept.distinct(), ["row_key", "start"], "left_anti")
