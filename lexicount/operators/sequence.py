@@ -16,10 +16,11 @@ def previous_in_order(df: DataFrame, key: str, order: Sequence[str], value: str,
     group spans many partitions; ``lag`` runs inside each partition, and the
     first row of a group in a partition takes the last value of that group
     in the nearest earlier partition, from a boundary table with one row per
-    partition and group.  Ties in ``order`` must not occur.
+    partition and group.  The partitioned rows are saved once, since a second
+    range partitioning may draw other limits.  Ties in ``order`` must not occur.
     """
     cols = [key, *order]
-    ranged = df.repartitionByRange(*cols).withColumn("_pid", F.spark_partition_id())
+    ranged = df.repartitionByRange(*cols).withColumn("_pid", F.spark_partition_id()).checkpoint()
     local = ranged.withColumn(
         out, F.lag(value).over(Window.partitionBy("_pid", key).orderBy(*order))
     )
@@ -38,11 +39,11 @@ def number_in_order(df: DataFrame, order: Sequence, out: str = "position") -> Da
     the rows are sorted with a range-partitioned sort; each row's id from
     ``monotonically_increasing_id`` holds its partition and its place in the
     partition, and the per-partition row counts (one row per partition, so
-    bounded and safe to collect) give each partition's offset.  The input
-    is evaluated twice, so it should be a saved table or otherwise
-    deterministic.
+    bounded and safe to collect) give each partition's offset.  The sorted rows
+    are saved once and both come from that copy, since a second sort may draw
+    other partition limits.
     """
-    ordered = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
+    ordered = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()).checkpoint()
     part = F.shiftright(F.col("_mid"), 33)
     sizes = sorted((r["p"], r["n"]) for r in ordered.groupBy(part.alias("p")).agg(F.count(F.lit(1)).alias("n")).collect())
     offsets, total = [], 0

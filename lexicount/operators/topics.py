@@ -65,7 +65,7 @@ def winner_label_agreement(pages: DataFrame, winners: DataFrame) -> DataFrame:
 
 
 def profile_features(documents: DataFrame, wide_counts: DataFrame, k: int) -> DataFrame:
-    """``(doc_id, total, features)``: keyword shares and log total hits per corpus document.
+    """``(doc_id, total, features, shares)``: keyword shares per corpus document, in ``features`` with log total hits.
 
     ``wide_counts`` is ``(doc_id, n0..n{k-1})`` for documents with a hit;
     documents without one get zero shares.
@@ -75,8 +75,10 @@ def profile_features(documents: DataFrame, wide_counts: DataFrame, k: int) -> Da
     total = sum(ns[1:], ns[0]) if k > 1 else ns[0]
     cols = [F.when(total > 0, n / total).otherwise(0.0).alias(f"s{i}") for i, n in enumerate(ns)]
     df = joined.select("doc_id", total.alias("total"), *cols, F.log1p(total).alias("log_total"))
-    assembler = VectorAssembler(inputCols=[f"s{i}" for i in range(k)] + ["log_total"], outputCol="features")
-    return assembler.transform(df).select("doc_id", "total", "features")
+    names = [f"s{i}" for i in range(k)]
+    df = VectorAssembler(inputCols=names, outputCol="shares").transform(df)
+    assembler = VectorAssembler(inputCols=[*names, "log_total"], outputCol="features")
+    return assembler.transform(df).select("doc_id", "total", "features", "shares")
 
 
 def _classifier(label_col: str = "topic") -> Pipeline:
@@ -144,5 +146,5 @@ def profile_clusters(features: DataFrame, k: int = 4, seed: int = 11, max_iter:
     is reached; each iteration is one distributed aggregation.
     """
     with_hits = features.where(F.col("total") > 0)
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features", predictionCol="cluster").fit(with_hits)
+    model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="shares", predictionCol="cluster").fit(with_hits)
     return model.transform(with_hits).select("doc_id", F.col("cluster").cast("int").alias("cluster"), "total")

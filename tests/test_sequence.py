@@ -35,3 +35,11 @@ def test_numbering_matches_row_number(spark):
         assert number_in_order(empty, ["signature"]).collect() == []
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+
+def test_numbering_a_million_rows_has_no_repeats(spark):
+    from lexicount.operators.sequence import number_in_order
+
+    df = spark.range(0, 1_000_000, 1, 6).select(F.xxhash64("id").alias("x"))
+    found = number_in_order(df, ["x"]).agg(F.min("position"), F.max("position"), F.count_distinct("position")).first()
+    assert tuple(found) == (1, 1_000_000, 1_000_000)
