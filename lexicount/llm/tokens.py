@@ -5,7 +5,8 @@ from __future__ import annotations
 import os
 import re
 from functools import lru_cache
-from itertools import islice
+from itertools import chain, islice
+from string import punctuation
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -16,6 +17,8 @@ SPACE = "\t-\r \x85\xa0  -     　"
 WORDS = re.compile(f"[^{SPACE}]+")
 SPACED_WORDS = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 CACHED_WORDS = 1_000_000
+LATIN = frozenset(map(chr, (*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B), *range(0xDF, 0xF7), *range(0xF8, 0x100))))
+"""Digits and letters after which closing punctuation is cut off."""
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -23,15 +26,25 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+class Places(dict):
+    """Numbers keys from 0 in the order they are first asked for."""
+
+    def __missing__(self, key: str) -> int:
+        self[key] = place = len(self)
+        return place
+
+
 class TextEncoder:
     """Encodes whole texts with a BPE tokenizer that never merges across white space.
 
     Such a tokenizer gives a text the ids of its words, one after the other,
     so each word is encoded once while it stays in the cache. Words carry the
-    single space before them if the tokenizer keeps spaces. Strings of special
-    tokens in a text count as ordinary text. Memory is bounded: at
-    ``CACHED_WORDS`` words the newer half of the cache goes, since common words
-    come early.
+    single space before them if the tokenizer keeps spaces. The tokenizers also
+    never merge a letter or digit with punctuation, so a word's closing
+    punctuation is a part by itself, and a word already met with other
+    punctuation is not encoded again. Strings of special tokens in a text count
+    as ordinary text. Memory is bounded: the cache starts anew at
+    ``CACHED_WORDS`` words.
     """
 
     def __init__(self, path: str, end_id: int):
@@ -40,21 +53,44 @@ class TextEncoder:
         self.tokenizer.encode_special_tokens = True
         drops_space = not self.tokenizer.encode(" ", add_special_tokens=False).ids
         self.find = (WORDS if drops_space else SPACED_WORDS).findall
-        self.end = np.array([end_id], dtype="<u4").tobytes()
-        self.cache: dict[str, bytes] = {}
+        self.end_id = end_id
+        self._start_cache()
+
+    def _start_cache(self) -> None:
+        # No word is empty, so "" stands for a document's end; part 1 has no ids and closes words without closing punctuation.
+        self.words, self.parts = Places({"": 0}), Places({"": 0, None: 1})
+        self.parts_of = np.array([[0, 1]], dtype=np.int32)
+        self.ids, self.ends = np.array([self.end_id], dtype="<u4"), np.array([1, 1], dtype=np.int64)
+
+    def _learn(self, words: list[str]) -> None:
+        """Adds words, in the order of their places, and encodes those parts that are new."""
+        known, part, pairs = len(self.parts), self.parts.__getitem__, []
+        for w in words:
+            stem = w.rstrip(punctuation)
+            if len(stem) == len(w) or stem[-1:] not in LATIN:
+                pairs.append((part(w), 1))
+            else:
+                pairs.append((part(stem), part(w[len(stem) :])))
+        self.parts_of = np.concatenate([self.parts_of, np.array(pairs, dtype=np.int32)])
+        found = self.tokenizer.encode_batch_fast(list(islice(self.parts, known, None)), add_special_tokens=False)
+        ids = [x.ids for x in found]
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(ids), dtype="<u4")])
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum([*map(len, ids)], dtype=np.int64)])
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Each text's ids with the end id after them, as unsigned 32-bit numbers; null counts as empty."""
-        words = [self.find(t) if t else [] for t in texts]
-        cache = self.cache
-        new = list({w for ws in words for w in ws if w not in cache})
-        for w, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            cache[w] = np.array(found.ids, dtype="<u4").tobytes()
-        get = cache.__getitem__
-        ids = [np.frombuffer(b"".join([*map(get, ws), self.end]), dtype="<u4") for ws in words]
-        if len(cache) > CACHED_WORDS:
-            self.cache = dict(islice(cache.items(), CACHED_WORDS // 2))
-        return ids
+        if len(self.words) > CACHED_WORDS:
+            self._start_cache()
+        known, place = len(self.words), self.words.__getitem__
+        found = [np.fromiter(map(place, [*self.find(t or ""), ""]), dtype=np.int32) for t in texts]
+        if len(self.words) > known:
+            self._learn(list(islice(self.words, known, None)))
+        parts = self.parts_of[np.concatenate(found)].ravel()
+        ends = self.ends[parts]
+        sizes = ends - np.where(parts > 0, self.ends[parts - 1], 0)
+        after = np.cumsum(sizes)
+        ids = self.ids[np.repeat(ends - after, sizes) + np.arange(after[-1])]
+        return np.split(ids, after[2 * np.cumsum([*map(len, found)]) - 1][:-1])
 
 
 @lru_cache(maxsize=1)
