@@ -17,8 +17,9 @@ Plan shape, chosen for a corpus far larger than memory:
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexicount.functions.text import (
@@ -27,7 +28,8 @@ from lexicount.functions.text import (
     line_plain_counts,
     lower_text,
 )
-from lexicount.sources.corpus import visible_lines
+from lexicount.sources.corpus import read_text_folder, visible_lines
+from lexicount.sources.keywords import MAX_KEYWORDS
 
 COUNT_SCHEMA = "doc_id string, keyword string, n bigint"
 
@@ -130,17 +132,30 @@ def keyword_counts(lines: DataFrame, keywords: Sequence[str], consuming: bool =
     return out.select("doc_id", "keyword", "n")
 
 
-def keyword_counts_all_lists(lines: DataFrame, lists: Mapping[int, Sequence[str]]) -> DataFrame:
-    """``(list_id, doc_id, keyword, n)`` for several keyword lists in one pass over the lines.
+def keyword_counts_all_lists(
+    lines: DataFrame, lists: Mapping[int, Sequence[str]], pass_keywords: int = MAX_KEYWORDS
+) -> DataFrame:
+    """``(list_id, doc_id, keyword, n)`` for several keyword lists.
 
     Every list consumes on its own, so one list's keywords never hide
-    another's hits.
+    another's hits.  One pass over the lines serves as many lists as have
+    ``pass_keywords`` keywords together.
     """
-    ids = sorted(lists)
-    groups = [list(lists[i]) for i in ids]
-    wide = document_counts_wide(lines, groups, consuming=True)
-    labels = [(lid, kw) for lid in ids for kw in lists[lid]]
-    return _unpivot(wide, labels, with_list=True).select("list_id", "doc_id", "keyword", "n")
+    passes: list[list[int]] = []
+    size = 0
+    for lid in sorted(lists):
+        size += len(lists[lid])
+        if not passes or size > pass_keywords:
+            passes.append([])
+            size = len(lists[lid])
+        passes[-1].append(lid)
+
+    def count(ids: list[int]) -> DataFrame:
+        wide = document_counts_wide(lines, [list(lists[i]) for i in ids], consuming=True)
+        labels = [(lid, kw) for lid in ids for kw in lists[lid]]
+        return _unpivot(wide, labels, with_list=True).select("list_id", "doc_id", "keyword", "n")
+
+    return reduce(DataFrame.unionByName, map(count, passes))
 
 
 def text_keyword_counts(texts: DataFrame, keywords: Sequence[str], doc_keys: Sequence[str]) -> DataFrame:
@@ -149,6 +164,12 @@ def text_keyword_counts(texts: DataFrame, keywords: Sequence[str], doc_keys: Seq
     return _unpivot(wide, [(None, k) for k in keywords], False, doc_keys).select(*doc_keys, "keyword", "n")
 
 
+def folder_keyword_counts(spark: SparkSession, folder: str, keywords: Sequence[str]) -> DataFrame:
+    """``(doc_id, keyword, n)``: consuming hits in every non-hidden file of a folder of text files, by file URI."""
+    lines = read_text_folder(spark, folder).withColumnRenamed("text", "line")
+    return text_keyword_counts(lines, keywords, ("doc_id",))
+
+
 def corpus_keyword_counts(page_lines: DataFrame, keywords: Sequence[str], consuming: bool = True) -> DataFrame:
     """Counts over the non-hidden files of a line table."""
     return keyword_counts(visible_lines(page_lines), keywords, consuming)

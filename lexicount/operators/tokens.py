@@ -69,22 +69,33 @@ def match_keywords(lines: DataFrame, keywords: Sequence[str]) -> DataFrame:
     return toks.select(*TOKEN_COLUMNS, F.inline(F.filter(items, lambda x: x["n"] > 0)))
 
 
-def join_keyword_table(lines: DataFrame, keyword_table: DataFrame) -> DataFrame:
+def join_keyword_table(lines: DataFrame, keyword_table: DataFrame, broadcast_rows: int = MAX_KEYWORDS) -> DataFrame:
     """``(doc_id, byte_offset, token_no, keyword)``: every keyword of a table contained in a token.
 
-    The keyword table is broadcast after checking that it is no larger than
-    ``MAX_KEYWORDS`` rows; the containment test is a non-equi condition, so
-    Spark runs a broadcast nested-loop join, first at line level to drop
-    lines without any keyword, then at token level.
+    A table of at most ``broadcast_rows`` keywords is broadcast; the
+    containment test is a non-equi condition, so Spark runs a broadcast
+    nested-loop join, first at line level to drop lines without any keyword,
+    then at token level.  A larger table is joined by equality with the
+    pieces of each token that are as long as some keyword.
     """
     kw = keyword_table.select(F.col("keyword").cast("string").alias("keyword")).distinct()
-    n = kw.limit(MAX_KEYWORDS + 1).count()
-    if n > MAX_KEYWORDS:
-        raise ValueError(f"keyword table has more than {MAX_KEYWORDS} rows; too large to broadcast")
-    kw = F.broadcast(kw)
     low = lines.select("doc_id", "byte_offset", lower_text(F.col("line")).alias("low"))
+    if kw.limit(broadcast_rows + 1).count() > broadcast_rows:
+        return _join_token_pieces(low.dropDuplicates(["doc_id", "byte_offset"]), kw)
+    kw = F.broadcast(kw)
     hit = low.join(kw, contains_literal(F.col("low"), F.col("keyword")), "left_semi").dropDuplicates(
         ["doc_id", "byte_offset"]
     )
     toks = _explode_tokens(hit, "low", "token")
     return toks.join(kw, contains_literal(F.col("token"), F.col("keyword"))).select(*TOKEN_COLUMNS, "keyword")
+
+
+def _join_token_pieces(low: DataFrame, kw: DataFrame) -> DataFrame:
+    # One number for each length that occurs, however many keywords there are.
+    sizes = [r.size for r in kw.select(F.length("keyword").alias("size")).where("size > 0").distinct().collect()]
+    sized = _explode_tokens(low, "low", "token").withColumn("size", F.explode(F.array(*map(F.lit, sizes))))
+    starts = F.sequence(F.lit(1), F.length("token") - F.col("size") + 1)
+    pieces = sized.where(F.length("token") >= F.col("size")).withColumn("start", F.explode(starts)).select(
+        *TOKEN_COLUMNS, F.substring("token", F.col("start"), F.col("size")).alias("keyword")
+    )
+    return pieces.join(kw, "keyword").select(*TOKEN_COLUMNS, "keyword").distinct()

@@ -28,12 +28,16 @@ from pyspark.errors import AnalysisException
 from lexicount.operators.updates import version_order
 
 VERSION_COLUMNS = ("doc_id", "fetched_at", "update_id", "op")
+VERSION_SCHEMA = "doc_id string, fetched_at timestamp, update_id bigint, op string"
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if the path does not exist; any other failure is raised."""
     try:
-        return spark.read.parquet(path)
-    except AnalysisException:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -47,6 +51,7 @@ class PageStore:
         self.buckets = buckets
         self.rows_path = os.path.join(root, "rows")
         self.versions_path = os.path.join(root, "versions")
+        self.ready_path = os.path.join(root, "ready")
         self.staging = os.path.join(root, "_staging")
 
     def bucket_of(self, doc_id) -> F.Column:
@@ -59,10 +64,11 @@ class PageStore:
         return [f.split()[0] for f in self.row_schema.split(",")]
 
     def is_initialized(self) -> bool:
-        return _read_or_none(self.spark, self.versions_path) is not None
+        """True once ``initialize`` has finished, also if the store holds no row yet."""
+        return read_if_present(self.spark, self.ready_path, "id bigint") is not None
 
     def rows(self) -> DataFrame:
-        df = _read_or_none(self.spark, self.rows_path)
+        df = read_if_present(self.spark, self.rows_path, f"{self.row_schema}, bucket int")
         if df is None:
             return self.spark.createDataFrame([], self.row_schema)
         return df.where(F.col("doc_id").isNotNull()).select(*self.columns)
@@ -70,15 +76,15 @@ class PageStore:
     def rows_of(self, docs: DataFrame) -> DataFrame:
         """Rows of the pages in ``docs`` (``doc_id``), reading only the buckets that hold them."""
         touched = self._touched_buckets(docs)
-        df = self._bucket_rows(self.rows_path, touched, self.columns) if touched else None
+        df = self._bucket_rows(self.rows_path, touched, self.row_schema) if touched else None
         if df is None:
             return self.spark.createDataFrame([], self.row_schema)
         return df.join(docs.select("doc_id").distinct(), "doc_id", "left_semi").select(*self.columns)
 
     def versions(self) -> DataFrame:
-        df = _read_or_none(self.spark, self.versions_path)
+        df = read_if_present(self.spark, self.versions_path, f"{VERSION_SCHEMA}, bucket int")
         if df is None:
-            return self.spark.createDataFrame([], "doc_id string, fetched_at timestamp, update_id bigint, op string")
+            return self.spark.createDataFrame([], VERSION_SCHEMA)
         return df.where(F.col("doc_id").isNotNull()).select(*VERSION_COLUMNS)
 
     # -- writing --------------------------------------------------------
@@ -99,20 +105,22 @@ class PageStore:
         rows.withColumn("bucket", self.bucket_of(F.col("doc_id"))).write.mode("overwrite").partitionBy(
             "bucket"
         ).parquet(self.rows_path)
-        empty = self.spark.createDataFrame([], "doc_id string, fetched_at timestamp, update_id bigint, op string")
+        empty = self.spark.createDataFrame([], VERSION_SCHEMA)
         empty.withColumn("bucket", F.lit(0)).write.mode("overwrite").partitionBy("bucket").parquet(self.versions_path)
+        # Written last: an empty partitioned table leaves no file that could tell a finished start from none.
+        self.spark.range(1).write.mode("overwrite").parquet(self.ready_path)
 
     def _touched_buckets(self, changed: DataFrame) -> list[int]:
         """Bucket ids of the changed pages; at most ``buckets`` values, so safe to collect."""
         rows = changed.select(self.bucket_of(F.col("doc_id")).alias("b")).distinct().collect()
         return sorted(r.b for r in rows)
 
-    def _bucket_rows(self, path: str, buckets: list[int], columns: list[str]) -> DataFrame | None:
+    def _bucket_rows(self, path: str, buckets: list[int], schema: str) -> DataFrame | None:
         """Rows of the given buckets only: the filter on the partition column prunes the rest."""
-        df = _read_or_none(self.spark, path)
+        df = read_if_present(self.spark, path, f"{schema}, bucket int")
         if df is None:
             return None
-        return df.where(F.col("bucket").isin(buckets) & F.col("doc_id").isNotNull()).select(*columns, "bucket")
+        return df.where(F.col("bucket").isin(buckets) & F.col("doc_id").isNotNull())
 
     def _markers(self, buckets: list[int], schema: str) -> DataFrame:
         fields = [f.split() for f in schema.split(",")]
@@ -130,7 +138,7 @@ class PageStore:
             return
         new = fresh.select(*cols).withColumn("bucket", self.bucket_of(F.col("doc_id")))
         parts = [new, self._markers(touched, self.row_schema)]
-        old = self._bucket_rows(self.rows_path, touched, cols)
+        old = self._bucket_rows(self.rows_path, touched, self.row_schema)
         if old is not None:
             parts.append(old.join(changed.select("doc_id"), "doc_id", "left_anti"))
         out = parts[0]
@@ -162,12 +170,11 @@ class PageStore:
         self.replace_pages(newer.select("doc_id"), rows_for(newer))
 
         touched = self._touched_buckets(newer)
-        version_schema = "doc_id string, fetched_at timestamp, update_id bigint, op string"
         parts = [
             newer.select(*VERSION_COLUMNS).withColumn("bucket", self.bucket_of(F.col("doc_id"))),
-            self._markers(touched, version_schema),
+            self._markers(touched, VERSION_SCHEMA),
         ]
-        old = self._bucket_rows(self.versions_path, touched, list(VERSION_COLUMNS))
+        old = self._bucket_rows(self.versions_path, touched, VERSION_SCHEMA)
         if old is not None:
             parts.append(old.join(newer.select("doc_id"), "doc_id", "left_anti"))
         out = parts[0]

@@ -97,10 +97,14 @@ def keyword_count_changes(spark: SparkSession, tables_dir: str, list_id: int = D
 
 
 def incremental_keyword_counts(spark: SparkSession, tables_dir: str, list_id: int = DEFAULT_LIST) -> DataFrame:
-    """Saves the corpus count table, then replaces only the rows of pages that updates changed."""
+    """Keeps a saved count table current: only pages with a newer version than the applied one are counted.
+
+    The whole corpus is counted once, when no table is saved for these keywords.
+    """
     kws = _keywords(spark, tables_dir, list_id)
-    store = PageStore(spark, output_dir(spark, "incremental_keyword_counts", tables_dir, list_id), COUNT_ROW_SCHEMA)
-    store.initialize(keyword_counts(_lines(spark, tables_dir), kws))
+    store = PageStore(spark, output_dir(spark, "incremental_keyword_counts", tables_dir, *kws), COUNT_ROW_SCHEMA)
+    if not store.is_initialized():
+        store.initialize(keyword_counts(_lines(spark, tables_dir), kws))
     versions = updates.latest_versions(updates.applicable_updates(_updates(spark, tables_dir)))
     store.apply(versions, put_counts(kws))
     return store.rows()

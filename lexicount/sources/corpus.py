@@ -43,12 +43,15 @@ def read_text_folder(spark: SparkSession, folder: str, recursive: bool = True) -
     """Lines of every file of a folder as ``(doc_id, text)``.
 
     Spark's file index already skips names starting with '_' or '.', as
-    Hadoop does.  ``doc_id`` is the file URI as Spark reports it.  A missing
-    folder raises, so a job never runs on an empty corpus by mistake.
+    Hadoop does.  ``doc_id`` is the file's URI with the name exactly as the
+    file has it, not percent-encoded.  A missing folder raises, so a job never
+    runs on an empty corpus by mistake.
     """
     reader = spark.read.option("recursiveFileLookup", str(recursive).lower())
     df = reader.text(folder)
-    return df.select(F.col("_metadata.file_path").alias("doc_id"), F.col("value").alias("text")).where(
+    # Decoding would turn a plus sign, which stands for itself in a path, into a space.
+    uri = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    return df.select(uri.alias("doc_id"), F.col("value").alias("text")).where(
         ~is_hidden_path(F.col("doc_id"))
     )
 
@@ -85,6 +88,30 @@ def ingest_corpus(page_lines: DataFrame, block_bytes: int = LINE_BLOCK_BYTES) ->
     )
 
 
+def line_audit(page_lines: DataFrame) -> DataFrame:
+    """One row per file, hidden ones included, to check a load: rows, distinct lines, repeats and odd lines.
+
+    Lines are first reduced to a few numbers each, so their text is never
+    shuffled and a very large file is spread over all tasks.
+    """
+    line = F.col("line")
+    per_line = page_lines.groupBy("file_path", "byte_offset").agg(
+        F.count(F.lit(1)).alias("copies"),
+        F.max(line.isNull()).alias("unreadable"),
+        F.max(line.endswith("\r")).alias("cr"),
+        F.max(F.length(line)).alias("chars"),
+    )
+    return per_line.groupBy(F.col("file_path").alias("doc_id")).agg(
+        F.first(is_hidden_path(F.col("file_path"))).alias("hidden"),
+        F.sum("copies").alias("n_rows"),
+        F.count(F.lit(1)).alias("n_lines"),
+        (F.sum("copies") - F.count(F.lit(1))).alias("n_repeated"),
+        F.count_if("unreadable").alias("n_null_lines"),
+        F.count_if("cr").alias("n_cr_lines"),
+        F.coalesce(F.max("chars"), F.lit(0)).cast("long").alias("max_line_chars"),
+    )
+
+
 def corpus_documents(page_lines: DataFrame) -> DataFrame:
     """``(doc_id, n_lines)``: every non-hidden document and its distinct line count."""
     return (

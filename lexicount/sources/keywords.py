@@ -69,8 +69,15 @@ def resolve_keywords(keyword_lists: DataFrame, list_id: int) -> list[str]:
 
 
 def resolve_all_keyword_lists(keyword_lists: DataFrame) -> dict[int, list[str]]:
-    """Every list's usable keywords in position order; lists without one are left out."""
-    rows = _bounded_rows(usable_keywords(keyword_lists), MAX_KEYWORDS)
+    """Every list's usable keywords in position order; lists without one are left out.
+
+    The bound holds for each list by itself, not for all together.
+    """
+    usable = usable_keywords(keyword_lists)
+    too_long = usable.groupBy("list_id").count().where(F.col("count") > MAX_KEYWORDS).first()
+    if too_long:
+        raise ValueError(f"list {too_long.list_id} has more than {MAX_KEYWORDS} keywords; too many to inline into one plan")
+    rows = usable.collect()
     out: dict[int, list[tuple[int, str]]] = {}
     for r in rows:
         out.setdefault(r.list_id, []).append((r.position, r.keyword))

@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from lexicount.functions.text import is_hidden_path
 from lexicount.operators import ranking, updates
 from lexicount.operators.counts import _unpivot, line_counts, text_keyword_counts
-from lexicount.plans.page_store import PageStore
+from lexicount.plans.page_store import PageStore, read_if_present
 
 UPDATE_SCHEMA = (
     "update_id bigint, file_path string, op string, fetched_at timestamp, "
@@ -181,10 +181,9 @@ def streaming_dominant_histogram(
 
     streaming_keyword_counts(spark, keywords, source, os.path.join(out_dir, "counts"), trigger_once,
                              max_files_per_trigger, on_batch=publish)
-    try:
-        return spark.read.parquet(hist_path)
-    except Exception:
-        return spark.createDataFrame([], "keyword string, n_docs bigint")
+    schema = "keyword string, n_docs bigint"
+    found = read_if_present(spark, hist_path, schema)
+    return found if found is not None else spark.createDataFrame([], schema)
 
 
 def streaming_corpus_counts(
@@ -199,7 +198,9 @@ def streaming_corpus_counts(
 
     Only lines with a hit are remembered, keyed by ``(doc_id, byte_offset)``,
     so a line arriving again in a later batch adds nothing.  After each
-    batch the count rows of the documents that gained lines are replaced.
+    batch the count rows of its documents are computed anew from the
+    remembered lines, also when no line is new: a run that stopped between
+    the two writes has saved the lines but not their counts.
     """
     kws = list(keywords)
     line_store = _page_store(spark, os.path.join(out_dir, "lines"), LINE_HIT_SCHEMA, None)
@@ -215,17 +216,12 @@ def streaming_corpus_counts(
         staged_hits = os.path.join(out_dir, "_batch_hits")
         hits.write.mode("overwrite").parquet(staged_hits)
         hits = spark.read.parquet(staged_hits)
+        changed = hits.select("doc_id").distinct()
         # Only the buckets of the batch's documents are read back.
-        known = line_store.rows_of(hits.select("doc_id")).select("doc_id", "byte_offset")
+        known = line_store.rows_of(changed)
         new = hits.join(known, ["doc_id", "byte_offset"], "left_anti")
-        staged = os.path.join(out_dir, "_new_lines")
-        new.write.mode("overwrite").parquet(staged)
-        new = spark.read.parquet(staged)
-        if new.isEmpty():
-            return
-        changed = new.select("doc_id").distinct()
-        old = line_store.rows_of(changed)
-        line_store.replace_pages(changed, old.unionByName(new))
+        if not new.isEmpty():
+            line_store.replace_pages(changed, known.unionByName(new))
         doc_lines = line_store.rows_of(changed)
         wide = doc_lines.groupBy("doc_id").agg(*[F.sum(F.col("counts")[i]).alias(f"n{i}") for i in range(len(kws))])
         fresh = _unpivot(wide, [(None, k) for k in kws], False).select("doc_id", "keyword", "n")
@@ -278,10 +274,10 @@ def windowed_keyword_hits(
         "checkpointLocation", os.path.join(out_dir, "checkpoint")
     )
     _run(writer, trigger_once)
-    try:
-        written = spark.read.parquet(batches)
-    except Exception:
-        return spark.createDataFrame([], "window_start timestamp, keyword string, hits bigint, n_updates bigint")
+    schema = "window_start timestamp, keyword string, hits bigint, n_updates bigint"
+    written = read_if_present(spark, batches, f"{schema}, batch_id bigint")
+    if written is None:
+        return spark.createDataFrame([], schema)
     last = written.groupBy("window_start", "keyword").agg(F.max(F.struct("batch_id", "hits", "n_updates")).alias("r"))
     return last.select(
         "window_start", "keyword", F.col("r.hits").cast("long").alias("hits"), F.col("r.n_updates").cast("long").alias("n_updates")

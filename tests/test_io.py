@@ -7,8 +7,9 @@ from line_tables import lines_df
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from lexicount.operators.counts import folder_keyword_counts
 from lexicount.plans.jobs import keyword_counts_job
-from lexicount.sources.corpus import ingest_corpus, read_text_folder
+from lexicount.sources.corpus import ingest_corpus, line_audit, read_text_folder
 from lexicount.sources.kvtext import read_kv_text, write_kv_text
 
 
@@ -36,16 +37,29 @@ def test_folder_scan_skips_hidden_files(spark, tmp_path):
     folder.mkdir()
     (folder / "Alaska").write_text("sports\npolitics\n")
     (folder / "New York+City").write_text("education\n")
+    (folder / "Orléans 50%25").write_text("sports sports\n")
     (folder / "_SUCCESS").write_text("sports\n")
     (folder / ".hidden").write_text("sports\n")
     rows = read_text_folder(spark, str(folder)).collect()
     names = sorted({r.doc_id.rsplit("/", 1)[-1] for r in rows})
-    assert names == ["Alaska", "New%20York+City"] or names == ["Alaska", "New York+City"]
-    assert len(rows) == 3
+    assert names == ["Alaska", "New York+City", "Orléans 50%25"]
+    assert len(rows) == 4
+    counts = folder_keyword_counts(spark, str(folder), ["politics", "sports"]).collect()
+    assert sorted((r.doc_id.rsplit("/", 1)[-1], r.keyword, r.n) for r in counts) == [
+        ("Alaska", "politics", 1), ("Alaska", "sports", 1), ("Orléans 50%25", "sports", 2),
+    ]
     with pytest.raises(Exception):
         read_text_folder(spark, str(tmp_path / "missing")).collect()
 
 
+def test_line_audit(spark):
+    rows = [("f/A", 0, "é\r"), ("f/A", 0, "é\r"), ("f/A", 3, None), ("f/A", 4, "abc"), ("f/_h", 0, None)]
+    df = spark.createDataFrame(rows, "file_path string, byte_offset bigint, line string")
+    assert sorted(map(tuple, line_audit(df).collect())) == [
+        ("f/A", False, 4, 3, 1, 1, 1, 3), ("f/_h", True, 1, 1, 0, 1, 0, 0),
+    ]
+
+
 def test_line_numbers_cross_blocks(spark):
     rows = [("f/A", off, f"l{off}") for off in [0, 5, 9, 17, 30, 31, 64, 65]] + [("f/A", 9, "l9"), ("f/_h", 0, "x")]
     df = spark.createDataFrame(rows, "file_path string, byte_offset bigint, line string")

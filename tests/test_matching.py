@@ -8,7 +8,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 import model
-from lexicount.operators.counts import keyword_counts
+from lexicount.operators.counts import keyword_counts, keyword_counts_all_lists
+from lexicount.operators.tokens import join_keyword_table, match_keywords
 
 CIVICS = ["education", "politics", "sports", "agriculture"]
 
@@ -94,3 +95,26 @@ def test_plain_counts_match_python_count(spark, texts):
     got = {(r.doc_id, r.keyword): r.n for r in keyword_counts(lines_df(spark, rows), keywords, False).collect()}
     exp = model.document_counts(rows, keywords, consuming=False)
     assert got == exp
+
+
+def test_lists_counted_in_several_passes(spark):
+    lists = {1: ["sports"], 2: ["port", "sports"], 3: ["politics"]}
+    df = lines_df(spark, [("d", 0, "transports politics")])
+    got = keyword_counts_all_lists(df, lists, pass_keywords=2).collect()
+    assert sorted(map(tuple, got)) == [(1, "d", "sports", 1), (2, "d", "port", 1), (3, "d", "politics", 1)]
+
+
+def test_matches_by_token(spark):
+    df = lines_df(spark, [("d", 0, "none sposportsrts"), ("d", 9, "Politicsports")])
+    got = match_keywords(df, CIVICS).collect()
+    assert sorted(map(tuple, got)) == [("d", 0, 2, "sports", 2), ("d", 9, 1, "politics", 1)]
+
+
+@pytest.mark.parametrize("broadcast_rows", [10, 1])
+def test_keyword_table_of_any_size(spark, broadcast_rows):
+    df = lines_df(spark, [("d", 0, "a There"), ("d", 0, "a There"), ("d", 8, "herehere"), ("d", 20, None)])
+    table = spark.createDataFrame([("ther",), ("ere",), ("here",), ("here",)], "keyword string")
+    got = join_keyword_table(df, table, broadcast_rows).collect()
+    assert sorted(map(tuple, got)) == [
+        ("d", 0, 2, "ere"), ("d", 0, 2, "here"), ("d", 0, 2, "ther"), ("d", 8, 1, "ere"), ("d", 8, 1, "here"),
+    ]

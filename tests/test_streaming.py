@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
+import pytest
+from pyspark.errors import StreamingQueryException
 
 from lexicount.operators import ranking, updates
+from lexicount.plans.page_store import PageStore
 from lexicount.streaming import jobs
 
 SCHEMA = jobs.UPDATE_SCHEMA
@@ -69,17 +71,46 @@ def test_live_counts_and_histogram(spark, tmp_path):
     assert sorted(map(tuple, hist.collect())) == [("politics", 1), ("sports", 1)]
 
 
-def test_corpus_counts_count_each_line_once(spark, tmp_path):
-    land = str(tmp_path / "lines")
-    schema = jobs.LINE_SCHEMA
-    batches = [
-        [("c/A", 0, "sports"), ("c/A", 7, "politics sports")],
-        [("c/A", 7, "politics sports"), ("c/B", 0, "sports"), ("c/_x", 0, "sports")],
-    ]
-    for i, rows in enumerate(batches):
-        spark.createDataFrame(rows, schema).coalesce(1).write.mode("overwrite").parquet(f"{land}/page_lines-{i}.parquet")
-    got = jobs.streaming_corpus_counts(spark, KW, f"{land}/page_lines*.parquet", str(tmp_path / "o"), max_files_per_trigger=1)
-    assert sorted(map(tuple, got.collect())) == [("c/A", "politics", 1), ("c/A", "sports", 2), ("c/B", "sports", 1)]
+LINES = [
+    [("c/A", 0, "sports"), ("c/A", 7, "politics sports")],
+    [("c/A", 7, "politics sports"), ("c/B", 0, "sports"), ("c/_x", 0, "sports")],
+]
+LINE_COUNTS = [("c/A", "politics", 1), ("c/A", "sports", 2), ("c/B", "sports", 1)]
+
+
+def _land_lines(spark, folder, files):
+    for i, rows in enumerate(files):
+        df = spark.createDataFrame(rows, jobs.LINE_SCHEMA).coalesce(1)
+        df.write.mode("ignore").parquet(f"{folder}/page_lines-{i}.parquet")
+
+
+def _corpus_counts(spark, tmp_path):
+    source = f"{tmp_path}/lines/page_lines*.parquet"
+    got = jobs.streaming_corpus_counts(spark, KW, source, str(tmp_path / "out"), max_files_per_trigger=1)
+    return sorted(map(tuple, got.collect()))
+
+
+def test_corpus_counts_resume_with_new_lines(spark, tmp_path):
+    _land_lines(spark, tmp_path / "lines", LINES)
+    assert _corpus_counts(spark, tmp_path) == LINE_COUNTS
+    assert _corpus_counts(spark, tmp_path) == LINE_COUNTS
+    _land_lines(spark, tmp_path / "lines", [*LINES, [("c/B", 9, "politics"), ("c/B", 0, "sports")]])
+    assert _corpus_counts(spark, tmp_path) == sorted([*LINE_COUNTS, ("c/B", "politics", 1)])
+
+
+def test_corpus_counts_survive_a_stop_between_the_writes(spark, tmp_path, monkeypatch):
+    _land_lines(spark, tmp_path / "lines", LINES)
+    replace = PageStore.replace_pages
+
+    def stop_at_counts(store, changed, fresh):
+        if store.root.endswith("counts"):
+            raise RuntimeError("stopped")
+        replace(store, changed, fresh)
+
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
+        patched.setattr(PageStore, "replace_pages", stop_at_counts)
+        _corpus_counts(spark, tmp_path)
+    assert _corpus_counts(spark, tmp_path) == LINE_COUNTS
 
 
 def test_hourly_windows(spark, tmp_path):
