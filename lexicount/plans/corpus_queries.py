@@ -15,7 +15,7 @@ from lexicount.functions.text import format_count_key, format_count_label, token
 from lexicount.operators import ranking, stats, tokens as token_ops
 from lexicount.operators.counts import consuming_and_plain_wide, keyword_counts, keyword_counts_all_lists as _all_lists
 from lexicount.plans import jobs
-from lexicount.sources.corpus import corpus_documents, ingest_corpus as _ingest, scan_text_corpus as _scan, visible_lines
+from lexicount.sources.corpus import corpus_documents, ingest_corpus as _ingest, line_audit, scan_text_corpus as _scan, visible_lines
 from lexicount.sources.keywords import resolve_all_keyword_lists, resolve_keywords, validate_keyword_lists
 from lexicount.sources.kvtext import read_kv_lines, write_kv_text
 from lexicount.sources.tables import CORPUS_TABLE, KEYWORD_TABLE, output_dir, read_table
@@ -54,6 +54,13 @@ def ingest_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def ingest_line_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Checks a load file by file: rows, repeats, unreadable lines and line ends; saved next to the loaded corpus."""
+    out = output_dir(spark, "ingest_line_audit", tables_dir)
+    line_audit(read_table(spark, tables_dir, CORPUS_TABLE)).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
 def keyword_list_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Status of every keyword list entry; rejected entries are also written to a quarantine table."""
     checked = validate_keyword_lists(read_table(spark, tables_dir, KEYWORD_TABLE))
