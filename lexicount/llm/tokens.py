@@ -16,7 +16,8 @@ SPACE = "\t-\r \x85\xa0  -     　"
 
 WORDS = re.compile(f"[^{SPACE}]+")
 SPACED_WORDS = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 500_000
+SLICE_CHARS = 1_000_000
 LATIN = frozenset(map(chr, (*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B), *range(0xDF, 0xF7), *range(0xF8, 0x100))))
 """Digits and letters after which closing punctuation is cut off."""
 
@@ -43,8 +44,8 @@ class TextEncoder:
     never merge a letter or digit with punctuation, so a word's closing
     punctuation is a part by itself, and a word already met with other
     punctuation is not encoded again. Strings of special tokens in a text count
-    as ordinary text. Memory is bounded: the cache starts anew at
-    ``CACHED_WORDS`` words.
+    as ordinary text. Memory is bounded: beyond ``CACHED_WORDS`` words the cache
+    keeps the first three quarters, as frequent words come early, and forgets the rest.
     """
 
     def __init__(self, path: str, end_id: int):
@@ -54,14 +55,20 @@ class TextEncoder:
         drops_space = not self.tokenizer.encode(" ", add_special_tokens=False).ids
         self.find = (WORDS if drops_space else SPACED_WORDS).findall
         self.end_id = end_id
-        self._start_cache()
-
-    def _start_cache(self) -> None:
         # No word is empty, so "" stands for a document's end; part 1 has no ids and closes words without closing punctuation.
         self.words, self.parts = Places({"": 0}), Places({"": 0, None: 1})
         self.parts_of = np.array([[0, 1]], dtype=np.int32)
         self.ids, self.ends = np.array([self.end_id], dtype="<u4"), np.array([1, 1], dtype=np.int64)
 
+    def _forget(self) -> None:
+        """Cuts the cache to the words met first; parts and ids were added in the same order."""
+        self.parts_of = self.parts_of[: 3 * CACHED_WORDS // 4].copy()
+        n_parts = int(self.parts_of.max()) + 1
+        self.words = Places(islice(self.words.items(), len(self.parts_of)))
+        self.parts = Places(islice(self.parts.items(), n_parts))
+        self.ends = self.ends[:n_parts].copy()
+        self.ids = self.ids[: self.ends[-1]].copy()
+
     def _learn(self, words: list[str]) -> None:
         """Adds words, in the order of their places, and encodes those parts that are new."""
         known, part, pairs = len(self.parts), self.parts.__getitem__, []
@@ -80,7 +87,7 @@ class TextEncoder:
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Each text's ids with the end id after them, as unsigned 32-bit numbers; null counts as empty."""
         if len(self.words) > CACHED_WORDS:
-            self._start_cache()
+            self._forget()
         known, place = len(self.words), self.words.__getitem__
         found = [np.fromiter(map(place, [*self.find(t or ""), ""]), dtype=np.int32) for t in texts]
         if len(self.words) > known:
@@ -99,7 +106,7 @@ def text_encoder(path: str, end_id: int) -> TextEncoder:
     return TextEncoder(path, end_id)
 
 
-def encoded(batches, path: str, end_id: int, slice_chars: int = 4_000_000):
+def encoded(batches, path: str, end_id: int, slice_chars: int = SLICE_CHARS):
     """``(doc_id, ids)`` lists for Arrow batches of ``doc_id, text``, a bounded number of characters at a time."""
     encoder = text_encoder(path, end_id)
     for batch in batches:

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from lexicount.llm import archives, line_chunks, mixing, neighbours, ngram_join, packing, page_text, quality, sharding
+from lexicount.llm import archives, line_chunks, mixing, neighbours, ngram_join, packing, page_text, quality, sharding, tokens
 from lexicount.llm.common import word_count
 from lexicount.llm.token_files import read_token_files, write_token_files
 from lexicount.llm.tokens import tokenizer_path
@@ -177,3 +177,14 @@ def test_small_tables_are_searched_exactly(spark):
         far[q] = np.inf
         assert [r["vec_id"] for r in found if r["query_id"] == q] == np.lexsort((np.arange(60), far))[:5].tolist()
     assert {r["query_id"] for r in found} == {3, 20}
+
+
+def test_encoder_keeps_ids_right_when_its_cache_is_full(monkeypatch):
+    monkeypatch.setattr(tokens, "CACHED_WORDS", 20)
+    path = tokenizer_path("byte_bpe_50k.json")
+    own, encoder = Tokenizer.from_file(path), tokens.TextEncoder(path, 1)
+    for k in range(12):
+        texts = [f"word{k} again, and x{k * k}!  {k}\n", None, "", f"naïve {'ab' * k}... again,"]
+        expected = [[*own.encode(t or "", add_special_tokens=False).ids, 1] for t in texts]
+        assert [x.tolist() for x in encoder.encode(texts)] == expected
+        assert len(encoder.words) < 60
