@@ -1,10 +1,8 @@
 """Column expressions for tokens, keyword matching and the text layouts.
 
-Everything here returns a ``Column`` built from Spark's own expressions, so
-the work stays inside the JVM and, where Spark allows it, inside whole-stage
-code generation.  The higher-order functions used for the consuming match
-(``aggregate``) are interpreted, which is why callers apply them only to
-tokens that already contain a keyword.
+Everything here but the consuming counts is built from Spark's own
+expressions, so the work stays inside the JVM and, where Spark allows it,
+inside whole-stage code generation.
 """
 
 from __future__ import annotations
@@ -14,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from lexicount.functions.consuming import consuming_counts
+
 # The five characters that separate tokens: space, tab, LF, CR and FF.
 # Vertical tab, no-break space and other Unicode spaces are token characters.
 TOKEN_DELIMITERS = " \t\n\r\f"
@@ -73,169 +73,15 @@ def plain_count(text: Column, keyword: str) -> Column:
     return F.coalesce(F.floor(lost / F.lit(k)).cast("long"), F.lit(0).cast("long"))
 
 
-def _hit_bound(rem: Column, chars: Column) -> Column:
-    """An upper bound on the hits a keyword can have in ``rem``.
-
-    Every hit deletes one copy of the keyword, so a keyword holding a
-    character m times can be hit at most ``count(char in rem) div m`` times;
-    the scarcest character gives the bound.  ``chars`` is the keyword's
-    ``array<struct<ch, mult>>``.
-    """
-    per_char = F.transform(
-        chars,
-        lambda c: F.floor((F.length(rem) - F.length(F.replace(rem, c["ch"], F.lit("")))) / c["mult"]),
-    )
-    return F.array_min(per_char)
-
-
-def _let(value: Column, body) -> Column:
-    """Evaluates ``value`` once and passes it to ``body`` (lambdas have no common subexpressions)."""
-    return F.transform(F.array(value), body)[0]
-
-
-def _consume_one(state: Column, spec: Column) -> Column:
-    """Delete-leftmost loop for one keyword over ``state.rem``.
-
-    ``spec`` is ``struct<kw, chars>``.  The state carries the position of the
-    next match, so each step deletes it and searches on from just before
-    the deletion, where a new match can first start.  The loop is bounded
-    by :func:`_hit_bound` and runs as up to ``b`` blocks of ``b`` steps with
-    ``b = ceil(sqrt(bound))``; once no match remains a block is skipped
-    whole, so a long token costs about ``hits + b`` steps.
-    """
-    kw = spec["kw"]
-    klen = F.length(kw)
-
-    def begin(first: Column) -> Column:
-        bound = F.when(first > 0, _hit_bound(state["rem"], spec["chars"])).otherwise(0)
-        block = F.ceil(F.sqrt(bound.cast("double"))).cast("int")
-        return F.struct(
-            state["rem"].alias("rem"),
-            F.lit(0).cast("long").alias("cnt"),
-            first.alias("nxt"),
-            state["counts"].alias("counts"),
-            block.alias("blk"),
-        )
-
-    def step(s: Column, _: Column) -> Column:
-        def after(r: Column) -> Column:
-            resume = F.greatest(s["nxt"] - klen + 1, F.lit(1))
-            return F.struct(
-                r.alias("rem"),
-                (s["cnt"] + 1).alias("cnt"),
-                F.call_function("locate", kw, r, resume).alias("nxt"),
-                s["counts"].alias("counts"),
-                s["blk"].alias("blk"),
-            )
-
-        return F.when(s["nxt"] == 0, s).otherwise(_let(F.overlay(s["rem"], F.lit(""), s["nxt"], klen), after))
-
-    def run_block(s: Column, _: Column) -> Column:
-        return F.when(s["nxt"] == 0, s).otherwise(F.aggregate(F.array_repeat(F.lit(0), s["blk"]), s, step))
-
-    def loop(start: Column) -> Column:
-        return F.aggregate(
-            F.array_repeat(F.lit(0), start["blk"]),
-            start,
-            run_block,
-            lambda s: F.struct(s["rem"].alias("rem"), F.array_append(s["counts"], s["cnt"]).alias("counts")),
-        )
-
-    return _let(begin(F.instr(state["rem"], kw)), loop)
-
-
-def _keyword_spec(keyword: str) -> Column:
-    chars: dict[str, int] = {}
-    for ch in keyword:
-        chars[ch] = chars.get(ch, 0) + 1
-    items = [F.struct(F.lit(ch).alias("ch"), F.lit(m).alias("mult")) for ch, m in chars.items()]
-    return F.struct(F.lit(keyword).alias("kw"), F.array(*items).alias("chars"))
-
-
-def consuming_counts(token: Column, keywords: Sequence[str]) -> Column:
-    """array<bigint>: hits of each keyword in one token, in list order.
-
-    For each keyword in turn, while the token contains it, count one hit and
-    delete its leftmost occurrence; later keywords see what is left and
-    earlier keywords are not tried again.
-    """
-    specs = F.array(*[_keyword_spec(k) for k in keywords])
-    start = F.struct(token.alias("rem"), F.array().cast("array<bigint>").alias("counts"))
-
-    def per_keyword(state: Column, spec: Column) -> Column:
-        absent = F.struct(
-            state["rem"].alias("rem"),
-            F.array_append(state["counts"], F.lit(0).cast("long")).alias("counts"),
-        )
-        return F.when(F.instr(state["rem"], spec["kw"]) == 0, absent).otherwise(_consume_one(state, spec))
-
-    return F.aggregate(specs, start, per_keyword)["counts"]
-
-
-def zero_counts(k: int) -> Column:
-    return F.array_repeat(F.lit(0).cast("long"), k)
-
-
-def add_counts(a: Column, b: Column) -> Column:
-    return F.zip_with(a, b, lambda x, y: x + y)
-
-
-def token_consuming_counts(token: Column, keywords: Sequence[str]) -> Column:
-    """Consuming counts of one token, taking an exact shortcut for the common tokens.
-
-    Inside a lambda nothing is shared between expressions, so the first
-    position of every keyword is computed once, as an array, and the
-    shortcut is derived from it: no keyword present gives zeros; exactly
-    one present, occurring once, and leaving no keyword when deleted gives
-    a single hit.  Everything else runs the loop.
-    """
-    kw_arr = F.array(*[F.lit(k) for k in keywords])
-
-    def decide(pos: Column) -> Column:
-        present = F.transform(pos, lambda p: p > 0)
-        n_present = F.size(F.filter(pos, lambda p: p > 0))
-        idx = F.array_position(present, True).cast("int")
-        kw = F.element_at(kw_arr, idx)
-        first = F.element_at(pos, idx)
-        once = F.call_function("locate", kw, token, first + 1) == 0
-        leaves_none = ~_let(
-            F.overlay(token, F.lit(""), first, F.length(kw)),
-            lambda rest: F.exists(kw_arr, lambda k: F.instr(rest, k) > 0),
-        )
-        quick = F.transform(pos, lambda p: (p > 0).cast("long"))
-        return (
-            F.when(n_present == 0, zero_counts(len(keywords)))
-            .when((n_present == 1) & once & leaves_none, quick)
-            .otherwise(consuming_counts(token, keywords))
-        )
-
-    return _let(F.transform(kw_arr, lambda k: F.instr(token, k)), decide)
-
-
 def line_consuming_counts(lower_line: Column, keyword_groups: Sequence[Sequence[str]]) -> Column:
     """array<bigint> of consuming hits in one lower-cased line.
 
     Each group is a keyword list that consumes on its own; the result holds
-    the groups' counts one after another.  Only tokens holding a keyword of
-    some group are examined; those with a single keyword occurrence take a
-    shortcut, other ordinary tokens run the loop in the JVM, and tokens
-    longer than ``LONG_TOKEN_CHARS`` go to the Arrow-batched helper, which
-    receives an empty list for almost every line.
+    the groups' counts one after another. Only tokens holding a keyword of
+    some group leave the JVM.
     """
-    from lexicount.functions.long_tokens import LONG_TOKEN_CHARS, long_token_counts
-
     every = [k for g in keyword_groups for k in g]
-    toks = F.filter(tokens(lower_line), lambda t: contains_any(t, every))
-    short = F.filter(toks, lambda t: F.length(t) <= LONG_TOKEN_CHARS)
-    long = F.filter(toks, lambda t: F.length(t) > LONG_TOKEN_CHARS)
-
-    def per_token(t: Column) -> Column:
-        parts = [token_consuming_counts(t, g) for g in keyword_groups]
-        return parts[0] if len(parts) == 1 else F.concat(*parts)
-
-    summed = F.aggregate(short, zero_counts(len(every)), lambda acc, t: add_counts(acc, per_token(t)))
-    jvm = F.coalesce(summed, zero_counts(len(every)))
-    return add_counts(jvm, long_token_counts(F.coalesce(long, F.array().cast("array<string>")), keyword_groups))
+    return consuming_counts(F.filter(tokens(lower_line), lambda t: contains_any(t, every)), keyword_groups)
 
 
 def line_plain_counts(lower_line: Column, keywords: Sequence[str]) -> Column:

@@ -34,21 +34,6 @@ from lexicount.sources.keywords import MAX_KEYWORDS
 COUNT_SCHEMA = "doc_id string, keyword string, n bigint"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spreads rows over all cores when the source gives fewer partitions than that.
-
-    A large corpus arrives in many splits and is left alone, so this adds no
-    shuffle at scale; a small table stored as one row group would otherwise
-    keep all the per-line work in one task.
-    """
-    if df.isStreaming:
-        return df
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
-
-
 def _check_keywords(keywords: Sequence[str]) -> None:
     if not keywords:
         raise ValueError("no usable keyword")
@@ -86,7 +71,7 @@ def line_counts(
         counts = line_consuming_counts(F.col("low"), keyword_groups)
     else:
         counts = line_plain_counts(F.col("low"), every)
-    hit_lines = spread(lines.select(*keys, low.alias("low")).where(scan))
+    hit_lines = lines.select(*keys, low.alias("low")).where(scan)
     per_line = hit_lines.select(*keys, counts.alias("counts"))
     cols = [F.col("counts")[i].alias(f"n{i}") for i in range(len(every))]
     if not line_keys:

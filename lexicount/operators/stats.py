@@ -50,45 +50,23 @@ def top_documents_per_keyword(counts: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-# Up to this many keywords, co-occurrence is one aggregate with a sum per keyword pair.
-PAIR_SUMS_MAX_KEYWORDS = 64
-
-
-def keyword_cooccurrence(counts: DataFrame, keywords: Sequence[str],
-                         pair_sums_max: int = PAIR_SUMS_MAX_KEYWORDS) -> DataFrame:
+def keyword_cooccurrence(counts: DataFrame, keywords: Sequence[str]) -> DataFrame:
     """``(keyword_a, keyword_b, n_docs)``: documents where both keywords have a hit.
 
-    Each document's hit keywords form a set bounded by the list length.  For
-    a short list one global aggregate sums a 0/1 indicator per keyword pair;
-    for a long one, whose pair sums would make the plan quadratic in the
-    list, each (document, hit keyword) row carries one indicator per keyword
-    and the indicators are summed per keyword.  Neither way generates pair
-    rows per document, and both aggregate map-side before shuffling.
+    Each document's hit keywords form a set bounded by the list length. Each
+    (document, hit keyword) row carries one 0/1 indicator per keyword, and the
+    indicators are summed per keyword. No pair rows are made for a document,
+    and the sums are taken map-side before the shuffle.
     """
     kws = sorted(keywords)
-    empty = counts.sparkSession.createDataFrame([], "keyword_a string, keyword_b string, n_docs bigint")
-    if len(kws) < 2:
-        return empty
     sets = counts.groupBy("doc_id").agg(F.collect_set("keyword").alias("kws"))
-    if len(kws) > pair_sums_max:
-        rows = sets.select(
-            F.explode("kws").alias("keyword_a"),
-            *[F.array_contains("kws", b).cast("long").alias(f"c{j}") for j, b in enumerate(kws)],
-        )
-        per_a = rows.groupBy("keyword_a").agg(*[F.sum(f"c{j}").alias(f"c{j}") for j in range(len(kws))])
-        items = F.array(*[F.struct(F.lit(b).alias("keyword_b"), F.col(f"c{j}").alias("n_docs")) for j, b in enumerate(kws)])
-        return per_a.select("keyword_a", F.inline(items)).where(
-            (F.col("keyword_a") < F.col("keyword_b")) & (F.col("n_docs") > 0)
-        )
-    pairs = [(a, b) for i, a in enumerate(kws) for b in kws[i + 1 :]]
-    sums = [
-        F.sum((F.array_contains("kws", a) & F.array_contains("kws", b)).cast("long")).alias(f"p{i}")
-        for i, (a, b) in enumerate(pairs)
-    ]
-    items = F.array(
-        *[F.struct(F.lit(a).alias("keyword_a"), F.lit(b).alias("keyword_b"), F.col(f"p{i}").alias("n_docs")) for i, (a, b) in enumerate(pairs)]
+    rows = sets.select(
+        F.explode("kws").alias("keyword_a"),
+        *[F.array_contains("kws", b).cast("long").alias(f"c{j}") for j, b in enumerate(kws)],
     )
-    return sets.agg(*sums).select(F.inline(items)).where(F.col("n_docs") > 0)
+    per_a = rows.groupBy("keyword_a").agg(*[F.sum(f"c{j}").alias(f"c{j}") for j in range(len(kws))])
+    items = F.array(*[F.struct(F.lit(b).alias("keyword_b"), F.col(f"c{j}").alias("n_docs")) for j, b in enumerate(kws)])
+    return per_a.select("keyword_a", F.inline(items)).where("keyword_a < keyword_b and n_docs > 0")
 
 
 def keyword_share_per_document(counts: DataFrame) -> DataFrame:

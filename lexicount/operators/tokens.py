@@ -13,7 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexicount.functions.text import consuming_counts, contains_any, contains_literal, lower_text, tokens
+from lexicount.functions.consuming import consuming_counts
+from lexicount.functions.text import contains_any, contains_literal, lower_text, tokens
 from lexicount.sources.keywords import MAX_KEYWORDS
 
 TOKEN_COLUMNS = ("doc_id", "byte_offset", "token_no")
@@ -64,9 +65,11 @@ def filter_keyword_tokens(lines: DataFrame, keywords: Sequence[str]) -> DataFram
 def match_keywords(lines: DataFrame, keywords: Sequence[str]) -> DataFrame:
     """``(doc_id, byte_offset, token_no, keyword, n)``: consuming hits per token and keyword."""
     toks = filter_keyword_tokens(lines, keywords)
-    counts = consuming_counts(F.col("token"), keywords)
-    items = F.array(*[F.struct(F.lit(k).alias("keyword"), counts[i].alias("n")) for i, k in enumerate(keywords)])
-    return toks.select(*TOKEN_COLUMNS, F.inline(F.filter(items, lambda x: x["n"] > 0)))
+    counted = toks.select(*TOKEN_COLUMNS, consuming_counts(F.array("token"), [keywords]).alias("counts"))
+    items = F.array(
+        *[F.struct(F.lit(k).alias("keyword"), F.col("counts")[i].alias("n")) for i, k in enumerate(keywords)]
+    )
+    return counted.select(*TOKEN_COLUMNS, F.inline(F.filter(items, lambda x: x["n"] > 0)))
 
 
 def join_keyword_table(lines: DataFrame, keyword_table: DataFrame, broadcast_rows: int = MAX_KEYWORDS) -> DataFrame:

@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 import model
+from lexicount.functions.consuming import consume
 from lexicount.operators.counts import keyword_counts, keyword_counts_all_lists
 from lexicount.operators.tokens import join_keyword_table, match_keywords
 
@@ -118,3 +119,20 @@ def test_keyword_table_of_any_size(spark, broadcast_rows):
     assert sorted(map(tuple, got)) == [
         ("d", 0, 2, "ere"), ("d", 0, 2, "here"), ("d", 0, 2, "ther"), ("d", 8, 1, "ere"), ("d", 8, 1, "here"),
     ]
+
+
+@settings(max_examples=2000, deadline=None)
+@given(
+    token=st.text(alphabet="abé中", max_size=60),
+    keywords=st.lists(st.text(alphabet="abé中", min_size=1, max_size=4), min_size=1, max_size=4, unique=True),
+)
+def test_one_pass_finds_what_repeated_deletion_finds(token, keywords):
+    assert consume(token, [k.encode() for k in keywords]) == model.consume_token(token, keywords)
+
+
+def test_very_long_token(spark):
+    # Every deletion joins the halves of the next hit.
+    lines = lines_df(spark, [("d", 0, "spo" * 12_000 + "rts" * 12_000 + " sports,politics")])
+    assert [r.n for r in keyword_counts(lines, ["sports"]).collect()] == [12_001]
+    matches = match_keywords(lines, ["sports", "politics"]).collect()
+    assert sorted((r.token_no, r.keyword, r.n) for r in matches) == [(1, "sports", 12_000), (2, "politics", 1), (2, "sports", 1)]

@@ -17,7 +17,7 @@ def _plan(df) -> str:
 def test_count_plan_has_no_row_at_a_time_python(spark):
     df = keyword_counts(lines_df(spark, [("d", 0, "sports")]), KW)
     plan = _plan(df)
-    # Only the Arrow-batched helper for very long tokens runs in Python.
+    # Only the Arrow-batched consuming counts run in Python.
     assert "BatchEvalPython" not in plan
     assert plan.count("ArrowEvalPython") <= 1
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from itertools import combinations
+
 import pytest
 
 from lexicount.operators import ranking, stats
@@ -113,7 +116,10 @@ def test_keyword_stats(spark, counts):
     assert all(abs(r[1] - 1.0) < 1e-9 for r in shares)
 
 
-def test_cooccurrence_ways_agree(counts):
-    short = sorted(map(tuple, stats.keyword_cooccurrence(counts, KW).collect()))
-    long_way = sorted(map(tuple, stats.keyword_cooccurrence(counts, KW, pair_sums_max=2).collect()))
-    assert short == long_way and len(short) == 6
+def test_cooccurrence_against_all_pairs(counts):
+    found = {}
+    for r in counts.collect():
+        found.setdefault(r.doc_id, set()).add(r.keyword)
+    expected = Counter(pair for kws in found.values() for pair in combinations(sorted(kws), 2))
+    got = {(r.keyword_a, r.keyword_b): r.n_docs for r in stats.keyword_cooccurrence(counts, KW).collect()}
+    assert got == expected and len(got) == 6
