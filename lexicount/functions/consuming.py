@@ -1,8 +1,8 @@
-"""Consuming keyword counts of tokens, as an Arrow-batched function.
+"""Consuming keyword counts, as an Arrow-batched function.
 
 A hit is deleted from its token, which can join the text around it into a new
-hit. Spark's own expressions copy the whole token at every deletion; here each
-keyword passes over a token once, whatever the token's length. Callers send only
+hit. Spark's own expressions copy the whole text at every deletion; here each
+keyword passes over it once, whatever its length. Callers send only lines or
 tokens that hold a keyword.
 """
 
@@ -15,57 +15,52 @@ from pyspark.sql import Column
 from pyspark.sql.functions import pandas_udf
 
 
-def _consume(token: bytes, keyword: bytes) -> tuple[int, bytes]:
-    """The hits of one keyword and what they leave of the token.
+def _consume(text: bytes, keyword: bytes) -> tuple[int, bytes]:
+    """The hits of one keyword and what they leave of the text.
 
     ``kept`` never holds the keyword, so after a deletion the leftmost hit
     spans the cut or lies wholly behind it.
     """
     hits, at, width = 0, 0, len(keyword)
     kept = bytearray()
-    found = token.find(keyword)
+    found = text.find(keyword)
     while found >= 0:
-        kept += token[at:found]
+        kept += text[at:found]
         at, hits = found + width, hits + 1
         while True:
             before = kept[max(0, len(kept) - width + 1) :]
-            joined = (before + token[at : at + width - 1]).find(keyword)
+            joined = (before + text[at : at + width - 1]).find(keyword)
             if joined < 0:
                 break
             from_kept = len(before) - joined
             del kept[len(kept) - from_kept :]
             at, hits = at + width - from_kept, hits + 1
-        found = token.find(keyword, at)
-    return hits, bytes(kept + token[at:]) if hits else token
+        found = text.find(keyword, at)
+    return hits, bytes(kept + text[at:])
 
 
-def consume(token: str, keywords: Sequence[bytes]) -> list[int]:
+def consume(text: str, keywords: Sequence[bytes]) -> list[int]:
     """Per keyword in order: count and delete the leftmost occurrence while one remains."""
     # In UTF-8 a character never begins inside another, so bytes match where characters do.
-    rest, counts = token.encode(), []
-    for keyword in keywords:
-        n, rest = _consume(rest, keyword)
-        counts.append(n)
+    rest, counts = text.encode(), [0] * len(keywords)
+    for i, keyword in enumerate(keywords):
+        if keyword in rest:
+            counts[i], rest = _consume(rest, keyword)
     return counts
 
 
-def consuming_counts(tokens: Column, keyword_groups: Sequence[Sequence[str]]) -> Column:
-    """array<bigint>: hits summed over an array of tokens, for the keywords of all groups in turn.
+def consuming_counts(text: Column, keyword_groups: Sequence[Sequence[str]]) -> Column:
+    """array<bigint>: hits in a token or a whole line, for the keywords of all groups in turn.
 
     Each group is a keyword list that consumes on its own: later keywords see
-    what earlier ones of their group left. Null counts as no tokens.
+    what earlier ones of their group left. Keywords hold no delimiters, so no
+    deletion joins two tokens, and a line has the hits of its tokens. Null has
+    none.
     """
     groups = [[k.encode() for k in g] for g in keyword_groups]
-    width = sum(map(len, groups))
-
-    def count_row(row) -> list[int]:
-        total = [0] * width
-        for token in () if row is None else row:
-            total = [a + b for a, b in zip(total, (n for g in groups for n in consume(token, g)))]
-        return total
 
     @pandas_udf("array<bigint>")
-    def count(rows: pd.Series) -> pd.Series:
-        return rows.map(count_row)
+    def count(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: [n for g in groups for n in consume(t or "", g)])
 
-    return count(tokens)
+    return count(text)

@@ -12,8 +12,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lexicount.functions.consuming import consuming_counts
-
 # The five characters that separate tokens: space, tab, LF, CR and FF.
 # Vertical tab, no-break space and other Unicode spaces are token characters.
 TOKEN_DELIMITERS = " \t\n\r\f"
@@ -73,17 +71,6 @@ def plain_count(text: Column, keyword: str) -> Column:
     return F.coalesce(F.floor(lost / F.lit(k)).cast("long"), F.lit(0).cast("long"))
 
 
-def line_consuming_counts(lower_line: Column, keyword_groups: Sequence[Sequence[str]]) -> Column:
-    """array<bigint> of consuming hits in one lower-cased line.
-
-    Each group is a keyword list that consumes on its own; the result holds
-    the groups' counts one after another. Only tokens holding a keyword of
-    some group leave the JVM.
-    """
-    every = [k for g in keyword_groups for k in g]
-    return consuming_counts(F.filter(tokens(lower_line), lambda t: contains_any(t, every)), keyword_groups)
-
-
 def line_plain_counts(lower_line: Column, keywords: Sequence[str]) -> Column:
     """array<bigint> of independent (non-consuming) hits per keyword in one line."""
     return F.array(*[plain_count(lower_line, k) for k in keywords])

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexicount.functions.text import line_consuming_counts, lower_text
+from lexicount.functions.consuming import consuming_counts
+from lexicount.functions.text import lower_text
 from lexicount.operators.counts import line_counts
 from lexicount.operators.ranking import rank_signature, signature_histogram
 
@@ -77,7 +78,7 @@ def sampled_keyword_totals(lines: DataFrame, keywords: Sequence[str], rate: floa
     """
     k = len(keywords)
     sample = lines.where(line_sample(lines, rate, seed))
-    counts = line_consuming_counts(lower_text(F.col("line")), [list(keywords)])
+    counts = consuming_counts(lower_text(F.col("line")), [list(keywords)])
     per_line = (
         sample.select("doc_id", "byte_offset", counts.alias("c"))
         .groupBy("doc_id", "byte_offset")

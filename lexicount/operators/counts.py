@@ -22,9 +22,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexicount.functions.consuming import consuming_counts
 from lexicount.functions.text import (
     contains_any,
-    line_consuming_counts,
     line_plain_counts,
     lower_text,
 )
@@ -65,10 +65,10 @@ def line_counts(
     low = lower_text(F.col("line"))
     scan = contains_any(F.col("low"), every)
     if consuming == "both":
-        counts = F.concat(line_consuming_counts(F.col("low"), keyword_groups), line_plain_counts(F.col("low"), every))
+        counts = F.concat(consuming_counts(F.col("low"), keyword_groups), line_plain_counts(F.col("low"), every))
         every = every + every
     elif consuming:
-        counts = line_consuming_counts(F.col("low"), keyword_groups)
+        counts = consuming_counts(F.col("low"), keyword_groups)
     else:
         counts = line_plain_counts(F.col("low"), every)
     hit_lines = lines.select(*keys, low.alias("low")).where(scan)

@@ -65,7 +65,7 @@ def filter_keyword_tokens(lines: DataFrame, keywords: Sequence[str]) -> DataFram
 def match_keywords(lines: DataFrame, keywords: Sequence[str]) -> DataFrame:
     """``(doc_id, byte_offset, token_no, keyword, n)``: consuming hits per token and keyword."""
     toks = filter_keyword_tokens(lines, keywords)
-    counted = toks.select(*TOKEN_COLUMNS, consuming_counts(F.array("token"), [keywords]).alias("counts"))
+    counted = toks.select(*TOKEN_COLUMNS, consuming_counts(F.col("token"), [keywords]).alias("counts"))
     items = F.array(
         *[F.struct(F.lit(k).alias("keyword"), F.col("counts")[i].alias("n")) for i, k in enumerate(keywords)]
     )
