@@ -13,6 +13,8 @@ The result is exact but for collisions of 59-bit n-gram hashes.
 
 from __future__ import annotations
 
+from bisect import insort
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -137,12 +139,16 @@ def may_link(sizes: np.ndarray, cells: list[bytes], earlier: list[list[int]], pe
 
 
 class Node:
-    """A run of n-grams that all sets below share, the set that ends after it, and the ways on."""
+    """A run of n-grams that all sets below share, the sets that end after it, and the ways on.
+
+    ``ends`` holds ``(size, member)``, smallest first: sets that differ before
+    the shared n-gram can be equal after it.
+    """
 
     __slots__ = ("run", "next", "ends", "least", "longest", "member", "joined")
 
     def __init__(self, run, size, rest, member):
-        self.run, self.next, self.ends = run, {}, None
+        self.run, self.next, self.ends = run, {}, []
         self.least, self.longest, self.member, self.joined = size, rest, member, True
 
 
@@ -184,13 +190,17 @@ class PrefixTree:
                 found = np.searchsorted(x, node.run)
                 overlap += int((x[np.minimum(found, len(x) - 1)] == node.run).sum()) if len(x) else 0
                 at = int(np.searchsorted(x, node.run[-1], side="right"))
-            if node.ends is not None:
-                other, other_size = node.ends
-                if (100 + self.percent) * overlap >= self.percent * (size + other_size):
-                    a, b = self.find(other), self.find(me)
-                    if a != b:
-                        self.parent[b] = a
-                        self.links.append((other, me))
+            near = 0
+            for other_size, other in node.ends:
+                if (100 + self.percent) * overlap < self.percent * (size + other_size):
+                    break
+                near += 1
+                a, b = self.find(other), self.find(me)
+                if a != b:
+                    self.parent[b] = a
+                    self.links.append((other, me))
+            # These are linked now, and what is near one of them is near the smallest too.
+            del node.ends[1:near]
             stack.extend((child, overlap, at) for child in node.next.values())
 
     def _insert(self, x: np.ndarray, size: int, me: int) -> None:
@@ -205,15 +215,15 @@ class PrefixTree:
             if same < len(run):
                 below = Node(run[same:], node.least, node.longest - same, node.member)
                 below.next, below.ends, below.joined = node.next, node.ends, node.joined
-                node.run, node.next, node.ends = run[:same], {int(run[same]): below}, None
+                node.run, node.next, node.ends = run[:same], {int(run[same]): below}, []
             at += same
             if at == len(x):
-                node.ends = (me, size)
+                insort(node.ends, (size, me))
                 return
             child = node.next.get(int(x[at]))
             if child is None:
                 node.next[int(x[at])] = child = Node(x[at:], size, len(x) - at, me)
-                child.ends = (me, size)
+                child.ends.append((size, me))
                 return
             node = child
 

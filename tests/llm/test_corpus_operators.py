@@ -42,22 +42,37 @@ def none(spark):
     return spark.createDataFrame([], SCHEMA)
 
 
-def test_near_duplicates_equal_brute_force(docs, none):
+def near_groups(given: list[str | None]) -> dict[int, tuple[int, int]]:
+    """Each text's number of shingles and the first text of its group, by comparing all pairs."""
     sets = {}
-    for k, t in enumerate(texts()):
+    for k, t in enumerate(given):
         w = (t or "").lower().encode().split()
         sets[k] = {tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))} if w else set()
     group = {k: k for k in sets}
+    near = [(a, b) for a in sets for b in sets if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
     for _ in sets:
-        for a in sets:
-            for b in sets:
-                if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
-                    group[a] = group[b] = min(group[a], group[b])
+        for a, b in near:
+            group[a] = group[b] = min(group[a], group[b])
+    return {k: (len(s), group[k]) for k, s in sets.items()}
+
+
+def test_near_duplicates_equal_brute_force(docs, none):
     found = {r[0]: (r[1], r[2]) for r in ngram_join.similar_sets(docs).collect()}
-    assert found == {k: (len(s), group[k]) for k, s in sets.items()}
+    assert found == near_groups(texts())
     assert ngram_join.similar_sets(none).count() == 0
 
 
+def test_a_much_copied_text_links_with_all_its_longer_variants(spark):
+    rng = random.Random(5)
+    line = lambda n: " ".join(f"w{rng.randrange(10**6)}" for _ in range(n))
+    base = line(104)
+    given = [base] * 80 + [f"{base} {line(n)}" for n in (20, 20, 20, 20, 12, 25, 26, 40)]
+    found = ngram_join.similar_sets(spark.createDataFrame(list(enumerate(given)), "doc_id long, text string"))
+    expected = near_groups(given)
+    assert [expected[k][1] for k in range(80, 88)] == [0] * 6 + [86, 87]
+    assert {r[0]: (r[1], r[2]) for r in found.collect()} == expected
+
+
 def test_repeated_passages_stay_once(docs, none):
     left = {r["doc_id"]: r for r in line_chunks.remove_repeated_chunks(docs).collect()}
     given = texts()
