@@ -1,14 +1,19 @@
 """Removing passages of several lines that stand in more than one place of a corpus.
 
-Each text is cut into chunks of lines. A hash that rolls over the hashes of
-two lines sets the cuts, so the same passage is cut alike wherever it stands
-and whatever is put before it. A line of many words is a chunk by itself. Of
-the chunks with equal bytes, the first in the order of the documents stays and
-the others are removed.
+A passage is a run of whole lines: two lines or more with words in them and
+``MIN_WORDS`` in all, or one line of ``LONG_LINE_WORDS`` words. The shortest
+passages from each line on and up to each line cover every longer one, so a
+repeated passage of any length is found by them, line for line. Of the short
+passages with equal bytes, the first in the order of the documents stays and
+the lines of the others are removed. Every removed line thus still stands in an
+earlier place.
 """
 
 from __future__ import annotations
 
+import re
+from hashlib import blake2b
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -19,16 +24,15 @@ from lexicount.llm.text_arrays import mixed, owner, slices, span_hashes, text_by
 
 LONG_LINE_WORDS = 50
 MIN_WORDS = 10
-MEAN_LINES = 3
-ROLL = np.uint64(0xD6E8FEB86659FD93)
+LINE_FEEDS = re.compile(rb"\n(?:[ \t\v\f\r]*\n)*")
 
 
-def line_chunks(texts: pa.Array) -> dict[str, np.ndarray]:
-    """The chunks of each text that can be removed: ``doc``, ``start``, ``end`` in the bytes of all texts, ``hash``.
+def shortest_passages(texts: pa.Array) -> dict[str, np.ndarray]:
+    """The shortest passages from each line on and up to each line: ``doc``, ``start``, ``end``, ``hash``.
 
-    These are chunks of two lines or more with words in them, ``MIN_WORDS`` in
-    all, and lines of ``LONG_LINE_WORDS`` words. A chunk ends before its last
-    line feed. ``offsets`` and ``data`` are the texts' bytes.
+    ``start`` and ``end`` are places in ``data``, the bytes of all texts; each
+    text begins at its place in ``offsets``. A passage ends before its last
+    line feed.
     """
     data, offsets = text_bytes(texts)
     breaks = np.flatnonzero(data == 10)
@@ -42,103 +46,114 @@ def line_chunks(texts: pa.Array) -> dict[str, np.ndarray]:
     line_starts = np.where(first, offsets[doc], np.concatenate([[0], line_ends[:-1] + 1]))
     word_starts, _ = words(data, offsets)
     n_words = np.searchsorted(word_starts, line_ends) - np.searchsorted(word_starts, line_starts)
-    hashes = span_hashes(data, line_starts, line_ends)
-    before = np.concatenate([np.zeros(1, np.uint64), hashes])[:-1]
-    before[first] = 0  # cuts must not depend on the text that happens to lie before
-    rolled = mixed(before * ROLL + hashes)
-    long_line = n_words >= LONG_LINE_WORDS
-    cut = (rolled % np.uint64(MEAN_LINES) == 0) | long_line  # after the line
-    opens = first.copy()
-    opens[1:] |= cut[:-1] | long_line[1:]
-    at = np.flatnonzero(opens)
-    last = np.concatenate([at[1:], [len(opens)]]).astype(np.int64) - 1
-    full = np.concatenate([[0], np.cumsum(n_words > 0)])
-    total = np.concatenate([[0], np.cumsum(n_words)])
-    n_lines, n_total = full[last + 1] - full[at], total[last + 1] - total[at]
-    good = ((n_lines >= 2) & (n_total >= MIN_WORDS)) | (n_total >= LONG_LINE_WORDS)
-    at, last = at[good], last[good]
-    starts, ends = line_starts[at], line_ends[last]
+    full = n_words > 0
+    line_starts, line_ends, doc, n_words = line_starts[full], line_ends[full], doc[full], n_words[full]
+    line, total = np.arange(len(doc)), np.concatenate([[0], np.cumsum(n_words)])
+    last = np.maximum(line + 1, np.searchsorted(total, total[:-1] + MIN_WORDS) - 1)
+    from_here = last < len(doc)
+    opening = np.minimum(line - 1, np.searchsorted(total, total[1:] - MIN_WORDS, side="right") - 1)
+    up_to_here = opening >= 0
+    long_line = line[n_words >= LONG_LINE_WORDS]
+    a = np.concatenate([line[from_here], opening[up_to_here], long_line])
+    b = np.concatenate([last[from_here], line[up_to_here], long_line])
+    whole = doc[a] == doc[b]
+    a, b = np.divmod(np.unique(a[whole] * len(doc) + b[whole]), max(1, len(doc)))
+    starts, ends = line_starts[a], line_ends[b]
     return {
-        "doc": doc[at], "start": starts, "end": ends, "hash": span_hashes(data, starts, ends).astype(np.int64),
+        "doc": doc[a], "start": starts, "end": ends, "hash": span_hashes(data, starts, ends).astype(np.int64),
         "offsets": offsets, "data": data,
     }
 
 
-def _chunks(docs: DataFrame, with_text: bool) -> DataFrame:
-    """``(hash, doc_id, row_key, start[, chunk])`` of every removable chunk; ``start`` counts bytes in the text."""
+def _repeated_hashes(docs: DataFrame) -> DataFrame:
+    """``hash`` of the shortest passages that stand in several places."""
+
+    def run(batches):
+        for batch in batches:
+            for part in slices(batch, "text"):
+                found = shortest_passages(part.column(1))
+                rows = part.column(0).to_numpy()[found["doc"]].astype(np.uint64)
+                place = mixed(rows + (found["start"] - found["offsets"][found["doc"]]).astype(np.uint64))
+                yield pa.RecordBatch.from_arrays([pa.array(found["hash"]), pa.array(place.astype(np.int64))], names=["hash", "place"])
+
+    found = docs.select("row_key", "text").mapInArrow(run, "hash bigint, place bigint")
+    places = found.groupBy("hash").agg(F.min("place").alias("a"), F.max("place").alias("b"))
+    return places.where("a != b").select("hash")
+
+
+def _passages(docs: DataFrame) -> DataFrame:
+    """``(hash, doc_id, row_key, start, end, digest)`` of the shortest passages; places count bytes in the text."""
 
     def run(batches):
         for batch in batches:
             for part in slices(batch, "text"):
-                found = line_chunks(part.column(2))
-                doc = pa.array(found["doc"])
-                columns = [
-                    pa.array(found["hash"]), part.column(0).take(doc), part.column(1).take(doc),
-                    pa.array(found["start"] - found["offsets"][found["doc"]]),
-                ]
-                if with_text:
-                    data = found["data"].tobytes()
-                    columns.append(pa.array([data[a:b] for a, b in zip(found["start"], found["end"])], pa.binary()))
-                yield pa.RecordBatch.from_arrays(columns, names=names)
-
-    names = ["hash", "doc_id", "row_key", "start", "chunk"][: 4 + with_text]
-    kinds = "hash bigint, doc_id bigint, row_key bigint, start bigint" + ", chunk binary" * with_text
+                found = shortest_passages(part.column(2))
+                doc, data = pa.array(found["doc"]), found["data"].tobytes()
+                before = found["offsets"][found["doc"]]
+                digests = [blake2b(data[a:b], digest_size=16).digest() for a, b in zip(found["start"].tolist(), found["end"].tolist())]
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(found["hash"]), part.column(0).take(doc), part.column(1).take(doc),
+                        pa.array(found["start"] - before), pa.array(found["end"] - before), pa.array(digests, pa.binary()),
+                    ],
+                    names=["hash", "doc_id", "row_key", "start", "end", "digest"],
+                )
+
+    kinds = "hash bigint, doc_id bigint, row_key bigint, start bigint, end bigint, digest binary"
     return docs.select("doc_id", "row_key", "text").mapInArrow(run, kinds)
 
 
 def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
-    """``docs`` with repeated chunks cut out of ``text``, and ``removed_chunks``, their number in each row.
+    """``docs`` with repeated passages cut out of ``text``, and ``removed_chunks``, the number of cuts in each row.
 
     The first copy by doc_id and place in the text stays; null ids come first.
-    A row may be left with an empty text. Null texts stay null. Rows that
-    repeat both doc_id and text count as one document and are treated alike.
-    Texts without a repeated chunk are not touched.
+    Blank lines after a removed passage go with it. A row may be left with an
+    empty text. Null texts stay null. Rows that repeat both doc_id and text
+    count as one document and are treated alike. Texts without a repeated
+    passage are not touched.
     """
     columns = [c for c in docs.columns if c.lower() not in ("row_key", "removed_chunks")]
     keyed = docs.select(*columns, F.xxhash64("doc_id", "text").alias("row_key"))
-    places = F.struct("doc_id", "row_key", "start")
-    repeated = saved(
-        _chunks(keyed, False).groupBy("hash").agg(F.min(places).alias("a"), F.max(places).alias("b"))
-        .where("a != b").select("hash"),
-        "line_chunks",
-    )
+    repeated = saved(_repeated_hashes(keyed), "line_chunks")
     # The same kind of join at every size: the repeated hashes grow with the corpus.
-    copies = saved(_chunks(keyed, True).join(repeated.hint("merge"), "hash"), "line_chunks")
-    # Grouping by the bytes themselves compares them; equal hashes alone remove nothing.
-    kept = copies.groupBy("chunk").agg(F.min(places).alias("p")).select("p.row_key", "p.start")
-    gone = copies.select("row_key", "start").distinct().join(kept.distinct(), ["row_key", "start"], "left_anti")
-    lists = gone.groupBy("row_key").agg(F.collect_list("start").alias("__gone"))
+    copies = saved(_passages(keyed).join(repeated.hint("merge"), "hash").drop("hash"), "line_chunks")
+    # The digests stand for the bytes themselves; equal 64-bit hashes alone remove nothing.
+    place = ["row_key", "start", "end"]
+    kept = copies.groupBy("digest").agg(F.min(F.struct("doc_id", *place)).alias("p")).select("p.row_key", "p.start", "p.end")
+    gone = copies.select(*place).distinct().join(kept, place, "left_anti")
+    lists = gone.groupBy("row_key").agg(F.collect_list(F.struct("start", "end")).alias("__gone"))
     text_at = columns.index("text")
 
     def cut(batches):
         for batch in batches:
             for part in slices(batch, "text"):
-                gone_here = part.column(len(columns)).to_pylist()
-                counts = [len(g or ()) for g in gone_here]
-                texts = part.column(text_at)
-                touched = np.flatnonzero(counts)
+                texts, counts = part.column(text_at), np.zeros(part.num_rows, dtype=np.int64)
+                gone_here = part.column(len(columns))
+                touched = np.flatnonzero(gone_here.is_valid().to_numpy(zero_copy_only=False))
                 if len(touched):
-                    found = line_chunks(texts)
-                    ends = {(d, s - found["offsets"][d]): e - found["offsets"][d] for d, s, e in zip(found["doc"], found["start"], found["end"])}
                     values = texts.to_pylist()
-                    for k in touched:
-                        values[k] = _without(values[k], [(s, ends[k, s]) for s in sorted(gone_here[k])])
+                    for k in touched.tolist():
+                        spans = sorted((g["start"], g["end"]) for g in gone_here[k].as_py())
+                        values[k], counts[k] = _without(values[k], spans)
                     texts = pa.array(values, pa.string())
                 arrays = [texts if k == text_at else part.column(k) for k in range(len(columns))]
-                yield pa.RecordBatch.from_arrays([*arrays, pa.array(counts, pa.int64())], names=[*columns, "removed_chunks"])
+                yield pa.RecordBatch.from_arrays([*arrays, pa.array(counts)], names=[*columns, "removed_chunks"])
 
     schema = docs.select(*columns).withColumn("removed_chunks", F.lit(0).cast("long")).schema
     marked = keyed.join(lists, "row_key", "left").select(*columns, "__gone")
     return marked.mapInArrow(cut, schema)
 
 
-def _without(text: str, spans: list[tuple[int, int]]) -> str:
-    """The text without these spans of its bytes and the line feed after each."""
-    data, at, left = text.encode(), 0, []
+def _without(text: str, spans: list[tuple[int, int]]) -> tuple[str, int]:
+    """The text without these spans of its bytes and the line feeds after each, and the number of cuts; spans may overlap."""
+    data, at, left, cuts = text.encode(), 0, [], 0
     for start, end in spans:
-        left.append(data[at:start])
-        at = end + 1
-    return b"".join([*left, data[at:]]).decode().removesuffix("\n" if at > len(data) else "")
+        if start > at or not cuts:
+            left.append(data[at:start])
+            cuts += 1
+        feeds = LINE_FEEDS.match(data, end)
+        at = max(at, feeds.end() if feeds else len(data) + 1)
+    return b"".join([*left, data[at:]]).decode().removesuffix("\n" if at > len(data) else ""), cuts
 
 
 def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -87,6 +87,18 @@ def test_repeated_passages_stay_once(docs, none):
     assert line_chunks.remove_repeated_chunks(none).count() == 0
 
 
+def test_repeated_passages_go_whole(spark):
+    rng = random.Random(6)
+    line = lambda n: " ".join(f"w{rng.randrange(10**6)}" for _ in range(n))
+    given, expected = [], []
+    for shape in [(15,) * 4] * 12 + [(20,) * 9, (12, 3, 3), (2, 3, 1, 4), (60,), (5, 70, 1)]:
+        passage, own = "\n".join(map(line, shape)), [line(8) for _ in range(4)]
+        given += [f"{own[0]}\n{passage}\n{own[1]}", f"{own[2]}\n\n{passage}\n\n{own[3]}"]
+        expected += [(given[-2], 0), (f"{own[2]}\n\n{own[3]}", 1)]
+    found = line_chunks.remove_repeated_chunks(spark.createDataFrame(list(enumerate(given)), "doc_id long, text string"))
+    assert [(r["text"], r["removed_chunks"]) for r in found.orderBy("doc_id").collect()] == expected
+
+
 def test_mix_comes_near_its_targets(spark, none):
     rng = random.Random(1)
     rows = [(k, None, rng.choice(["a", "b", None]), str(rng.randrange(50)), "") for k in range(900)]
