@@ -1,64 +1,47 @@
-"""Dealing documents to shards so that linked documents stay together and shards stay equal.
-
-Balanced label propagation: every document starts in a shard by its hash. In
-each round the documents of a link group look at where the group's members
-are, and move to the shard with most of them as far as that shard has room. At
-the end the documents are numbered in the order of their shards and groups and
-cut into equal runs, which makes the row counts exact and cuts a group only
-where a run ends.
+"""Dealing documents to equal shards so that documents with equal texts stay together.
+
+Groups of equal texts are placed as wholes, the largest first. Small groups are
+placed by the bucket, so the number of things to place depends on the number of
+shards, not on the corpus. The other documents then fill each shard up to its
+exact row count. Only a group that has no room in any shard is cut, and its rows
+lie in neighbouring shards.
 """
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexicount.llm.common import documents, numbered, saved
 
 SHARDS = 24
-ROUNDS = 4
-SLACK = 0.05
+BUCKETS = 64
+"""Buckets of small groups for each shard; a group is small if a shard could hold that many of its size."""
 
 
-def propagate_labels(members: DataFrame, shards: int, rounds: int = ROUNDS, slack: float = SLACK) -> DataFrame:
-    """``(row_key, link_key, shard)`` after rounds of moves towards each group's fullest shard with room.
+def place_groups(sizes: dict, capacity: list[int]) -> dict:
+    """A shard for each group that has room in one; what finds none is left out.
 
-    A shard takes rows up to ``slack`` above an equal share. Where more want
-    to move in than fit, a hash of the row and round decides. Rows with a
-    null ``link_key`` have no links and stay.
+    Groups above the largest shard take whole shards from the first one on, and
+    no other group is placed there.
     """
-    state = saved(members.withColumn("shard", F.pmod(F.xxhash64("row_key"), F.lit(shards)).cast("int")), "shards")
-    for turn in range(rounds):
-        # At most one row for each shard comes to the driver.
-        load = {r["shard"]: r["count"] for r in state.groupBy("shard").count().collect()}
-        quota = sum(load.values()) / shards * (1 + slack)
-        room = [max(0, int(quota - load.get(s, 0))) for s in range(shards)]
-        open_shards = [s for s in range(shards) if room[s]]
-        if not open_shards:
-            break
-        votes = state.where("link_key is not null").groupBy("link_key", "shard").agg(F.count("*").alias("votes"))
-        best = votes.where(F.col("shard").isin(open_shards)).groupBy("link_key").agg(
-            F.max(F.struct("votes", (-F.col("shard")).alias("at"))).alias("best")
-        )
-        # Who moves depends on the group and the present shard alone, so the votes decide and no row is looked up.
-        moves = votes.join(best, "link_key").where(
-            (F.col("best.votes") > F.col("votes"))
-            | ((F.col("best.votes") == F.col("votes")) & (-F.col("best.at") < F.col("shard")))
-        ).select("link_key", "shard", (-F.col("best.at")).alias("to"), "votes")
-        moves = saved(moves, "shards")
-        wanted = {r["to"]: r["n"] for r in moves.groupBy("to").agg(F.sum("votes").alias("n")).collect()}
-        if not wanted:
-            break
-        odds = F.array(*[F.lit(min(1.0, room[s] / wanted.get(s, 1))) for s in range(shards)])
-        luck = F.pmod(F.xxhash64("row_key", F.lit(turn)), F.lit(1 << 20)) / (1 << 20)
-        goes = F.col("to").isNotNull() & (luck < odds[F.coalesce("to", F.lit(0))])
-        state = saved(
-            state.join(moves.drop("votes"), ["link_key", "shard"], "left").select(
-                "row_key", "link_key", F.when(goes, F.col("to")).otherwise(F.col("shard")).alias("shard")
-            ),
-            "shards",
-        )
-    return state
+    largest = max(capacity)
+    wide = sum(n for n in sizes.values() if n > largest)
+    order = sorted((g for g in sizes if sizes[g] <= largest), key=lambda g: (-sizes[g], g))
+    tries = []
+    # The emptiest shard spreads the groups evenly; the fullest with room fits more where room is short.
+    for choose in (max, min):
+        room = [c - max(0, min(c, wide - before)) for c, before in zip(capacity, accumulate(capacity, initial=0))]
+        placed = {}
+        for g in order:
+            fitting = [(r, -s) for s, r in enumerate(room) if r >= sizes[g]]
+            if fitting:
+                placed[g] = -choose(fitting)[1]
+                room[placed[g]] -= sizes[g]
+        tries.append((sum(room), placed))
+    return min(tries, key=lambda t: t[0])[1]
 
 
 def deal_by_rows(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
@@ -78,20 +61,38 @@ def deal_by_rows(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
         ),
         "shards",
     )
-    copies = rows.where("link_key is not null").groupBy("link_key").count().where("count > 1").select("link_key")
-    linked = propagate_labels(rows.join(copies, "link_key", "left_semi").select("row_key", "link_key"), shards)
-    placed = rows.join(linked.select("row_key", "shard"), "row_key", "left").withColumn(
-        "shard", F.coalesce("shard", F.pmod(F.xxhash64("row_key"), F.lit(shards)).cast("int"))
-    )
-    placed = numbered(placed, *map(F.col, ("shard", "link_key", "doc_id", "row_key")))
-    total = max(rows.count(), 1)
-    # Whole-number division; a shard starts at the first position that falls into it.
-    start = F.expr(f"(shard * {total}L + {shards - 1}) div {shards}")
-    return (
-        placed.withColumn("shard", F.expr(f"cast(position * {shards} div {total} as int)"))
-        .withColumn("slot", F.col("position") - start)
-        .select("doc_id", "size", "text_crc32", "shard", "slot")
+    total = rows.count()
+    capacity = [total * (s + 1) // shards - total * s // shards for s in range(shards)]
+    small = F.col("n") * (shards * BUCKETS) <= total
+    groups = rows.where("link_key is not null").groupBy("link_key").agg(F.count("*").alias("n")).where("n > 1")
+    groups = saved(
+        groups.withColumn("small", small).withColumn(
+            "unit", F.when(small, F.pmod("link_key", F.lit(shards * BUCKETS))).otherwise(F.col("link_key"))
+        ),
+        "shards",
     )
+    # At most two rows for each bucket come to the driver.
+    sizes = {(r["small"], r["unit"]): r["n"] for r in groups.groupBy("small", "unit").agg(F.sum("n").alias("n")).collect()}
+    placed = place_groups(sizes, capacity)
+    load = [0] * shards
+    for unit, shard in placed.items():
+        load[shard] += sizes[unit]
+    shard_of = docs.sparkSession.createDataFrame([(*u, s) for u, s in placed.items()], "small boolean, unit bigint, shard int")
+    groups = groups.join(F.broadcast(shard_of), ["small", "unit"], "left").select("link_key", "n", "shard")
+    dealt = saved(rows.join(groups, "link_key", "left"), "shards")
+
+    together = numbered(dealt.where("shard is not null"), *map(F.col, ("shard", "link_key", "doc_id", "row_key")))
+    loads_before = F.array(*map(F.lit, accumulate(load[:-1], initial=0)))
+    together = together.withColumn("slot", F.col("position") - loads_before[F.col("shard")])
+
+    in_turn = F.desc_nulls_last("n"), F.when(F.col("n").isNotNull(), F.col("link_key")), F.xxhash64("row_key")
+    others = numbered(dealt.where("shard is null"), *in_turn)
+    free_to = list(accumulate(c - n for c, n in zip(capacity, load)))
+    shard = sum(((F.col("position") >= end).cast("int") for end in free_to[:-1]), F.lit(0))
+    shifts = F.array(*[F.lit(n - start) for n, start in zip(load, [0, *free_to])])
+    others = others.withColumn("shard", shard).withColumn("slot", F.col("position") + shifts[F.col("shard")])
+    columns = ["doc_id", "size", "text_crc32", "shard", F.col("slot").cast("long").alias("slot")]
+    return together.select(*columns).union(others.select(*columns))
 
 
 def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -128,6 +128,21 @@ def test_shards_are_even_and_gapless(docs, none):
     assert sharding.deal_by_rows(none, 5).count() == 0
 
 
+def test_equal_texts_share_a_shard(spark):
+    counts = {"wide": 260, "big": 90, **{f"g{k}": 2 + k % 9 for k in range(60)}, **{f"s{k}": 1 for k in range(290)}}
+    given = [t for t, n in counts.items() for _ in range(n)]
+    random.Random(7).shuffle(given)
+    found = sharding.deal_by_rows(spark.createDataFrame(list(enumerate(given)), "doc_id long, text string").repartition(5), 8)
+    shards, slots = defaultdict(set), defaultdict(list)
+    for r in found.collect():
+        shards[given[r["doc_id"]]].add(r["shard"])
+        slots[r["shard"]].append(r["slot"])
+    assert len(shards.pop("wide")) == -(-260 // (len(given) // 8))
+    assert all(len(s) == 1 for s in shards.values())
+    assert all(sorted(s) == list(range(len(s))) for s in slots.values())
+    assert {len(s) for s in slots.values()} <= {len(given) // 8, len(given) // 8 + 1}
+
+
 def test_token_files_round_trip(spark, docs, tmp_path):
     path = tokenizer_path("word_bpe_49k.json")
     files = write_token_files(docs, f"file://{tmp_path}", path, end_id=2)
