@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from lexicount.llm.common import documents
-from lexicount.llm.tokens import encoded, tokenizer_path
+from lexicount.llm.tokens import byte_encoder, encoded, tokenizer_path
 
 WINDOWS = (256, 512, 1024, 2048)
 GROUP_TOKENS = 1 << 22
@@ -90,7 +90,8 @@ def pack_documents(
 ) -> DataFrame:
     """One row for each piece of a document and its place in a sequence.
 
-    ``docs`` holds ``doc_id`` and ``text``; other columns are not read. A null
+    ``docs`` holds ``doc_id`` and ``text``; other columns are not read.
+    ``tokenizer`` is the path of a byte-level BPE file. A null
     text counts as empty and has the end id alone. Repeated rows are packed as
     often as they come. A sequence shorter than the longest window is padded
     to it, unless it fills a shorter one. Each task packs its own documents in
@@ -101,7 +102,7 @@ def pack_documents(
 
     def groups(batches):
         keys, ids, size = [], [], 0
-        for more_keys, more_ids in encoded(batches, tokenizer, end_id):
+        for more_keys, more_ids in encoded(batches, byte_encoder(tokenizer, end_id)):
             for key, x in zip(more_keys, more_ids):
                 keys.append(key)
                 ids.append(x)

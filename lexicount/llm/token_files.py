@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexicount.llm.common import _before, documents, new_folder, saved
-from lexicount.llm.tokens import encoded, tokenizer_path
+from lexicount.llm.tokens import encoded, text_encoder, tokenizer_path
 
 MARK = b"IDPLANE1"
 BLOCK_IDS = 1 << 18
@@ -124,7 +124,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int)
         part = TaskContext.get().partitionId()
         path = f"{folder}/ids-{part:06d}-{uuid.uuid4().hex}.bin"
         writer = None
-        for keys, ids in encoded(batches, tokenizer, end_id):
+        for keys, ids in encoded(batches, text_encoder(tokenizer, end_id)):
             if writer is None:
                 store, at = fs.FileSystem.from_uri(path)
                 store.create_dir(at.rpartition("/")[0], recursive=True)

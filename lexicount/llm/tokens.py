@@ -1,7 +1,12 @@
-"""Token ids of whole texts with a public tokenizer file, word by word through a cache."""
+"""Token ids of whole texts with a public tokenizer file.
+
+``TextEncoder`` serves any BPE tokenizer that never merges across white space;
+``ByteEncoder`` serves byte-level BPE files, faster and without a cache.
+"""
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from functools import lru_cache
@@ -9,6 +14,7 @@ from itertools import chain, islice
 from string import punctuation
 
 import numpy as np
+import tiktoken
 from tokenizers import Tokenizer
 
 SPACE = "\t-\r \x85\xa0  -     　"
@@ -16,7 +22,7 @@ SPACE = "\t-\r \x85\xa0  -     　"
 
 WORDS = re.compile(f"[^{SPACE}]+")
 SPACED_WORDS = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
-CACHED_WORDS = 500_000
+CACHED_WORDS = 1_000_000
 SLICE_CHARS = 1_000_000
 LATIN = frozenset(map(chr, (*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B), *range(0xDF, 0xF7), *range(0xF8, 0x100))))
 """Digits and letters after which closing punctuation is cut off."""
@@ -43,15 +49,15 @@ class TextEncoder:
     single space before them if the tokenizer keeps spaces. The tokenizers also
     never merge a letter or digit with punctuation, so a word's closing
     punctuation is a part by itself, and a word already met with other
-    punctuation is not encoded again. Strings of special tokens in a text count
-    as ordinary text. Memory is bounded: beyond ``CACHED_WORDS`` words the cache
+    punctuation is not encoded again. A text that holds the string of a special
+    token is encoded whole, as the tokenizer reads it. Memory is bounded: beyond ``CACHED_WORDS`` words the cache
     keeps the first three quarters, as frequent words come early, and forgets the rest.
     """
 
     def __init__(self, path: str, end_id: int):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.special = re.compile("|".join(re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()) or r"(?!)")
         drops_space = not self.tokenizer.encode(" ", add_special_tokens=False).ids
         self.find = (WORDS if drops_space else SPACED_WORDS).findall
         self.end_id = end_id
@@ -86,6 +92,13 @@ class TextEncoder:
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Each text's ids with the end id after them, as unsigned 32-bit numbers; null counts as empty."""
+        whole = {k: t for k, t in enumerate(texts) if t and self.special.search(t)}
+        out = self._by_words(["" if k in whole else t for k, t in enumerate(texts)])
+        for k, t in whole.items():
+            out[k] = np.array([*self.tokenizer.encode(t, add_special_tokens=False).ids, self.end_id], dtype="<u4")
+        return out
+
+    def _by_words(self, texts: list[str | None]) -> list[np.ndarray]:
         if len(self.words) > CACHED_WORDS:
             self._forget()
         known, place = len(self.words), self.words.__getitem__
@@ -100,15 +113,46 @@ class TextEncoder:
         return np.split(ids, after[2 * np.cumsum([*map(len, found)]) - 1][:-1])
 
 
+class ByteEncoder:
+    """Encodes whole texts with a byte-level BPE file whose ids are the ranks of its merges.
+
+    The ids are those that the ``tokenizers`` library gives for the same file.
+    """
+
+    PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
+    def __init__(self, path: str, end_id: int):
+        with open(path, encoding="utf-8") as file:
+            tokenizer = json.load(file)
+        # The file writes each byte as a character: visible Latin-1 ones as themselves, the others from U+0100 on.
+        visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+        other = sorted(set(range(256)) - set(visible))
+        byte = {chr(b): b for b in visible} | {chr(0x100 + i): b for i, b in enumerate(other)}
+        special = {t["content"]: t["id"] for t in tokenizer["added_tokens"]}
+        ranks = {bytes(byte[c] for c in token): i for token, i in tokenizer["model"]["vocab"].items() if token not in special}
+        self.encoding = tiktoken.Encoding("bytes", pat_str=self.PATTERN, mergeable_ranks=ranks, special_tokens=special)
+        self.end_id = end_id
+
+    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
+        """Each text's ids with the end id after them, as unsigned 32-bit numbers; null counts as empty."""
+        find = self.encoding.encode_to_numpy
+        return [np.append(find(t or "", allowed_special="all"), self.end_id).astype("<u4") for t in texts]
+
+
 @lru_cache(maxsize=1)
 def text_encoder(path: str, end_id: int) -> TextEncoder:
     """One encoder for each Python process, so that tasks in turn share its cache."""
     return TextEncoder(path, end_id)
 
 
-def encoded(batches, path: str, end_id: int, slice_chars: int = SLICE_CHARS):
+@lru_cache(maxsize=1)
+def byte_encoder(path: str, end_id: int) -> ByteEncoder:
+    """One encoder for each Python process."""
+    return ByteEncoder(path, end_id)
+
+
+def encoded(batches, encoder: TextEncoder | ByteEncoder, slice_chars: int = SLICE_CHARS):
     """``(doc_id, ids)`` lists for Arrow batches of ``doc_id, text``, a bounded number of characters at a time."""
-    encoder = text_encoder(path, end_id)
     for batch in batches:
         keys, texts = batch.column(0).to_pylist(), batch.column(1)
         start = size = 0

@@ -230,3 +230,15 @@ def test_encoder_keeps_ids_right_when_its_cache_is_full(monkeypatch):
         expected = [[*own.encode(t or "", add_special_tokens=False).ids, 1] for t in texts]
         assert [x.tolist() for x in encoder.encode(texts)] == expected
         assert len(encoder.words) < 60
+
+
+@pytest.mark.parametrize("name, kind", [("byte_bpe_50k.json", tokens.ByteEncoder), ("byte_bpe_50k.json", tokens.TextEncoder), ("word_bpe_49k.json", tokens.TextEncoder)])
+def test_encoders_give_the_ids_of_the_library(name, kind):
+    path, rng = tokenizer_path(name), random.Random(3)
+    own, encoder = Tokenizer.from_file(path), kind(path, 1)
+    parts = ["a", "The", " ", "  ", "\n", "\t", "é", "中", "'s", "23", "<|endoftext|>", "\x85", "\x1c", "?!", "\U0001f600", "é", "\xa0", "Ing"]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(12))) for _ in range(3000)]
+    texts += ["ab" * 50_000, "=-" * 50_000, "hello " * 50_000, " " * 50_000]
+    expected = [[*x.ids, 1] for x in own.encode_batch(texts, add_special_tokens=False)]
+    found = [x.tolist() for x in encoder.encode(texts)]
+    assert [t for t, a, b in zip(texts, found, expected) if a != b] == []
