@@ -20,28 +20,38 @@ from lexicount.llm.tokens import tokenizer_path
 
 
 def drop_bad(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that pass all quality rules."""
+    """Documents that pass all quality rules; repeated rows are judged alike."""
     return keep_good(docs)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents without passages that stand elsewhere; those with nothing left go."""
-    left = remove_repeated_chunks(docs)
+    """Documents without passages that stand elsewhere; those with nothing left go.
+
+    All columns but ``text`` and ``n_chars`` stay as they are, whatever their names.
+    """
+    others = F.struct(*[c for c in docs.columns if c != "text"]).alias("document")
+    left = remove_repeated_chunks(docs.select("doc_id", "text", others))
     left = left.where((F.col("removed_chunks") == 0) | (word_count(F.col("text")) > 0))
-    return left.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return left.select(*[(new[c] if c in new else F.col("document")[c]).alias(c) for c in docs.columns])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The first document of each group of near duplicates; rows without doc_id cannot be named by a group and stay."""
-    others = similar_sets(docs).where("doc_id != component_id").select("doc_id").distinct()
-    left = docs.join(others, "doc_id", "left_anti").select(docs.columns)
-    return left.where("doc_id is not null").dropDuplicates(["doc_id"]).union(left.where("doc_id is null"))
+    """One document of each group of near duplicates.
+
+    Rows count as one document only if both doc_id and text are equal; a doc_id
+    that stands for several texts, or is null, loses none of them.
+    """
+    keyed = docs.withColumn("__row", F.xxhash64("doc_id", "text"))
+    groups = similar_sets(keyed.select(F.col("__row").alias("doc_id"), "text"))
+    others = groups.where("doc_id != component_id").select(F.col("doc_id").alias("__row")).distinct()
+    return keyed.join(others, "__row", "left_anti").dropDuplicates(["__row"]).select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents as often as the mix of sources takes them."""
-    sized = docs.withColumn("size", word_count(F.col("text")))
-    return emit_copies(mix_sources(sized, weights_in_turn(docs.select("source")))).select(docs.columns)
+    """Documents as often as the mix of sources takes them; all columns stay as they are."""
+    sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), F.struct(*docs.columns).alias("document"))
+    return emit_copies(mix_sources(sized, weights_in_turn(docs.select("source")))).select("document.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
