@@ -52,6 +52,15 @@ def contains_literal(text: Column, keyword: str | Column) -> Column:
     return F.instr(text, kw) > 0
 
 
+# Beyond so many keywords a test for each costs more than it spares the keyword finder.
+TESTED_KEYWORDS = 200
+
+
+def may_hold_any(text: Column, keywords: Sequence[str]) -> Column:
+    """False only where the text holds none of the keywords, as far as generated code can tell cheaply."""
+    return contains_any(text, keywords) if len(keywords) <= TESTED_KEYWORDS else text.isNotNull()
+
+
 def contains_any(text: Column, keywords: Sequence[str]) -> Column:
     """True when the text contains at least one of the keywords literally."""
     cond = F.lit(False)

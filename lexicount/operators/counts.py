@@ -12,24 +12,28 @@ Plan shape, chosen for a corpus far larger than memory:
    document holding a third of the corpus still leaves each map task as one
    row.  The result is hash-partitioned by ``doc_id``, which later
    per-document steps reuse without another shuffle.
+
+Lists of more than ``TESTED_KEYWORDS`` keywords, and many lists at once, take
+up a row only for each keyword found (``document_hits``). Both ways find hits
+with the same automaton and give the same counts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexicount.functions.consuming import consuming_counts
+from lexicount.functions.consuming import consuming_counts, keyword_hits
 from lexicount.functions.text import (
+    TESTED_KEYWORDS,
     contains_any,
     line_plain_counts,
     lower_text,
+    may_hold_any,
 )
 from lexicount.sources.corpus import read_text_folder, visible_lines
-from lexicount.sources.keywords import MAX_KEYWORDS
 
 COUNT_SCHEMA = "doc_id string, keyword string, n bigint"
 
@@ -105,6 +109,30 @@ def _unpivot(wide: DataFrame, labels: Sequence[tuple[object, str]], with_list: b
     return wide.select(*doc_keys, F.inline(hits))
 
 
+def document_hits(
+    lines: DataFrame,
+    keyword_groups: Sequence[Sequence[str]],
+    consuming: bool = True,
+    doc_keys: Sequence[str] = ("doc_id",),
+    line_keys: Sequence[str] = ("byte_offset",),
+) -> DataFrame:
+    """``(*doc_keys, group, keyword, n)`` with ``n > 0``, for keyword lists of any number and length.
+
+    ``lines`` has the key columns and ``line``; copies of a line may appear
+    and count once. Only keywords that were found take up a row.
+    """
+    for g in keyword_groups:
+        _check_keywords(g)
+    keys, low = [*doc_keys, *line_keys], lower_text(F.col("line"))
+    every = sorted({k for g in keyword_groups for k in g})
+    per_line = lines.select(*keys, low.alias("low")).where(may_hold_any(F.col("low"), every)).select(
+        *keys, keyword_hits(F.col("low"), keyword_groups, consuming).alias("hits")
+    )
+    if line_keys:
+        per_line = per_line.dropDuplicates(keys)
+    return per_line.select(*doc_keys, F.inline("hits")).groupBy(*doc_keys, "group", "keyword").agg(F.sum("n").alias("n"))
+
+
 def keyword_counts(lines: DataFrame, keywords: Sequence[str], consuming: bool = True) -> DataFrame:
     """``(doc_id, keyword, n)`` with ``n > 0``: keyword hits per document.
 
@@ -112,41 +140,35 @@ def keyword_counts(lines: DataFrame, keywords: Sequence[str], consuming: bool =
     hit is deleted from its token before the search goes on, in keyword
     order; otherwise every keyword is counted on its own.
     """
-    wide = document_counts_wide(lines, [list(keywords)], consuming)
-    out = _unpivot(wide, [(None, k) for k in keywords], with_list=False)
-    return out.select("doc_id", "keyword", "n")
+    return _list_counts(lines, keywords, consuming, ("doc_id",), ("byte_offset",))
 
 
-def keyword_counts_all_lists(
-    lines: DataFrame, lists: Mapping[int, Sequence[str]], pass_keywords: int = MAX_KEYWORDS
+def _list_counts(
+    lines: DataFrame, keywords: Sequence[str], consuming: bool, doc_keys: Sequence[str], line_keys: Sequence[str]
 ) -> DataFrame:
-    """``(list_id, doc_id, keyword, n)`` for several keyword lists.
+    if len(keywords) > TESTED_KEYWORDS:
+        found = document_hits(lines, [keywords], consuming, doc_keys, line_keys)
+    else:
+        # One row for each document, so that ranking its keywords needs no further shuffle.
+        wide = document_counts_wide(lines, [list(keywords)], consuming, doc_keys, line_keys)
+        found = _unpivot(wide, [(None, k) for k in keywords], False, doc_keys)
+    return found.select(*doc_keys, "keyword", "n")
 
-    Every list consumes on its own, so one list's keywords never hide
-    another's hits.  One pass over the lines serves as many lists as have
-    ``pass_keywords`` keywords together.
-    """
-    passes: list[list[int]] = []
-    size = 0
-    for lid in sorted(lists):
-        size += len(lists[lid])
-        if not passes or size > pass_keywords:
-            passes.append([])
-            size = len(lists[lid])
-        passes[-1].append(lid)
 
-    def count(ids: list[int]) -> DataFrame:
-        wide = document_counts_wide(lines, [list(lists[i]) for i in ids], consuming=True)
-        labels = [(lid, kw) for lid in ids for kw in lists[lid]]
-        return _unpivot(wide, labels, with_list=True).select("list_id", "doc_id", "keyword", "n")
+def keyword_counts_all_lists(lines: DataFrame, lists: Mapping[int, Sequence[str]]) -> DataFrame:
+    """``(list_id, doc_id, keyword, n)`` for several keyword lists, in one pass over the lines.
 
-    return reduce(DataFrame.unionByName, map(count, passes))
+    Every list consumes on its own, so one list's keywords never hide
+    another's hits.
+    """
+    ids = F.array(*[F.lit(i).cast("long") for i in lists])
+    found = document_hits(lines, list(lists.values()))
+    return found.select(ids[F.col("group")].alias("list_id"), "doc_id", "keyword", "n")
 
 
 def text_keyword_counts(texts: DataFrame, keywords: Sequence[str], doc_keys: Sequence[str]) -> DataFrame:
     """``(*doc_keys, keyword, n)``: consuming hits in whole texts ``(*doc_keys, line)``, one text per key."""
-    wide = document_counts_wide(texts, [list(keywords)], True, doc_keys, ())
-    return _unpivot(wide, [(None, k) for k in keywords], False, doc_keys).select(*doc_keys, "keyword", "n")
+    return _list_counts(texts, keywords, True, doc_keys, ())
 
 
 def folder_keyword_counts(spark: SparkSession, folder: str, keywords: Sequence[str]) -> DataFrame:

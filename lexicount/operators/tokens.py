@@ -10,12 +10,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
 
-from lexicount.functions.consuming import consuming_counts
-from lexicount.functions.text import contains_any, contains_literal, lower_text, tokens
-from lexicount.sources.keywords import MAX_KEYWORDS
+from lexicount.functions.consuming import keyword_hits
+from lexicount.functions.finder import keyword_finder
+from lexicount.functions.text import TESTED_KEYWORDS, contains_any, lower_text, may_hold_any, tokens
 
 TOKEN_COLUMNS = ("doc_id", "byte_offset", "token_no")
 
@@ -48,7 +50,7 @@ def _hit_lines(lines: DataFrame, keywords: Sequence[str]) -> DataFrame:
     low = lower_text(F.col("line"))
     return (
         lines.select("doc_id", "byte_offset", low.alias("low"))
-        .where(contains_any(F.col("low"), keywords))
+        .where(may_hold_any(F.col("low"), keywords))
         .dropDuplicates(["doc_id", "byte_offset"])
     )
 
@@ -59,46 +61,37 @@ def filter_keyword_tokens(lines: DataFrame, keywords: Sequence[str]) -> DataFram
     ``lines`` is ``(doc_id, byte_offset, line)``, copies allowed.
     """
     toks = _explode_tokens(_hit_lines(lines, keywords), "low", "token")
-    return toks.where(contains_any(F.col("token"), keywords))
+    if len(keywords) <= TESTED_KEYWORDS:
+        return toks.where(contains_any(F.col("token"), keywords))
+    return toks.where(F.size(held_keywords(F.col("token"), keywords)) > 0)
 
 
 def match_keywords(lines: DataFrame, keywords: Sequence[str]) -> DataFrame:
     """``(doc_id, byte_offset, token_no, keyword, n)``: consuming hits per token and keyword."""
-    toks = filter_keyword_tokens(lines, keywords)
-    counted = toks.select(*TOKEN_COLUMNS, consuming_counts(F.col("token"), [keywords]).alias("counts"))
-    items = F.array(
-        *[F.struct(F.lit(k).alias("keyword"), F.col("counts")[i].alias("n")) for i, k in enumerate(keywords)]
-    )
-    return counted.select(*TOKEN_COLUMNS, F.inline(F.filter(items, lambda x: x["n"] > 0)))
+    toks = _explode_tokens(_hit_lines(lines, keywords), "low", "token").where(may_hold_any(F.col("token"), keywords))
+    counted = toks.select(*TOKEN_COLUMNS, keyword_hits(F.col("token"), [keywords]).alias("hits"))
+    return counted.select(*TOKEN_COLUMNS, F.inline("hits")).drop("group")
 
 
-def join_keyword_table(lines: DataFrame, keyword_table: DataFrame, broadcast_rows: int = MAX_KEYWORDS) -> DataFrame:
-    """``(doc_id, byte_offset, token_no, keyword)``: every keyword of a table contained in a token.
+def held_keywords(text: Column, keywords: Sequence[str]) -> Column:
+    """array<string>: the keywords that a text contains, each once; null has none."""
+    keywords = tuple(keywords)
 
-    A table of at most ``broadcast_rows`` keywords is broadcast; the
-    containment test is a non-equi condition, so Spark runs a broadcast
-    nested-loop join, first at line level to drop lines without any keyword,
-    then at token level.  A larger table is joined by equality with the
-    pieces of each token that are as long as some keyword.
-    """
-    kw = keyword_table.select(F.col("keyword").cast("string").alias("keyword")).distinct()
-    low = lines.select("doc_id", "byte_offset", lower_text(F.col("line")).alias("low"))
-    if kw.limit(broadcast_rows + 1).count() > broadcast_rows:
-        return _join_token_pieces(low.dropDuplicates(["doc_id", "byte_offset"]), kw)
-    kw = F.broadcast(kw)
-    hit = low.join(kw, contains_literal(F.col("low"), F.col("keyword")), "left_semi").dropDuplicates(
-        ["doc_id", "byte_offset"]
-    )
-    toks = _explode_tokens(hit, "low", "token")
-    return toks.join(kw, contains_literal(F.col("token"), F.col("keyword"))).select(*TOKEN_COLUMNS, "keyword")
+    @pandas_udf("array<string>")
+    def find(texts: pd.Series) -> pd.Series:
+        finder = keyword_finder(keywords)
+        return texts.map(lambda t: [keywords[i] for i in finder.present(t or "")])
 
+    return find(text)
 
-def _join_token_pieces(low: DataFrame, kw: DataFrame) -> DataFrame:
-    # One number for each length that occurs, however many keywords there are.
-    sizes = [r.size for r in kw.select(F.length("keyword").alias("size")).where("size > 0").distinct().collect()]
-    sized = _explode_tokens(low, "low", "token").withColumn("size", F.explode(F.array(*map(F.lit, sizes))))
-    starts = F.sequence(F.lit(1), F.length("token") - F.col("size") + 1)
-    pieces = sized.where(F.length("token") >= F.col("size")).withColumn("start", F.explode(starts)).select(
-        *TOKEN_COLUMNS, F.substring("token", F.col("start"), F.col("size")).alias("keyword")
-    )
-    return pieces.join(kw, "keyword").select(*TOKEN_COLUMNS, "keyword").distinct()
+
+def join_keyword_table(lines: DataFrame, keyword_table: DataFrame) -> DataFrame:
+    """``(doc_id, byte_offset, token_no, keyword)``: every keyword of a table contained in a token.
+
+    The table is configuration and is sent to every task as one automaton,
+    about 100 bytes for each of its characters; each token is read once,
+    however many keywords there are.
+    """
+    keywords = [r.keyword for r in keyword_table.select(F.col("keyword").cast("string")).where("keyword != ''").distinct().collect()]
+    toks = _explode_tokens(_hit_lines(lines, keywords), "low", "token").where(may_hold_any(F.col("token"), keywords))
+    return toks.select(*TOKEN_COLUMNS, F.explode(held_keywords(F.col("token"), keywords)).alias("keyword"))

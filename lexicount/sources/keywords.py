@@ -1,8 +1,8 @@
 """Keyword lists: validation of every entry and resolution of the usable ones.
 
 A keyword list is configuration, not data: it is small and the same at every
-corpus size.  The usable keywords of a list become literals in the matching
-expressions, so they are brought to the driver, but only behind a size check.
+corpus size.  The usable keywords of a list are brought to the driver and sent
+to every task, so a list of any length that fits one task's memory will do.
 """
 
 from __future__ import annotations
@@ -12,10 +12,6 @@ from pyspark.sql import functions as F
 
 from lexicount.functions.text import WHITESPACE_PATTERN, lower_text
 
-# Upper bound on the keywords that may be inlined into one query plan.
-MAX_KEYWORDS = 2000
-
-
 def validate_keyword_lists(keyword_lists: DataFrame) -> DataFrame:
     """Status of every entry of ``keyword_lists(list_id, list_name, position, keyword)``.
 
@@ -52,34 +48,16 @@ def usable_keywords(keyword_lists: DataFrame) -> DataFrame:
     )
 
 
-def _bounded_rows(df: DataFrame, limit: int) -> list:
-    rows = df.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"more than {limit} keywords; too many to inline into one plan")
-    return rows
-
-
 def resolve_keywords(keyword_lists: DataFrame, list_id: int) -> list[str]:
     """The keywords the count jobs use for one list, in position order."""
-    rows = _bounded_rows(
-        usable_keywords(keyword_lists).where(F.col("list_id") == list_id).select("position", "keyword"),
-        MAX_KEYWORDS,
-    )
+    rows = usable_keywords(keyword_lists).where(F.col("list_id") == list_id).select("position", "keyword").collect()
     return [r.keyword for r in sorted(rows, key=lambda r: r.position)]
 
 
 def resolve_all_keyword_lists(keyword_lists: DataFrame) -> dict[int, list[str]]:
-    """Every list's usable keywords in position order; lists without one are left out.
-
-    The bound holds for each list by itself, not for all together.
-    """
-    usable = usable_keywords(keyword_lists)
-    too_long = usable.groupBy("list_id").count().where(F.col("count") > MAX_KEYWORDS).first()
-    if too_long:
-        raise ValueError(f"list {too_long.list_id} has more than {MAX_KEYWORDS} keywords; too many to inline into one plan")
-    rows = usable.collect()
+    """Every list's usable keywords in position order; lists without one are left out."""
     out: dict[int, list[tuple[int, str]]] = {}
-    for r in rows:
+    for r in usable_keywords(keyword_lists).collect():
         out.setdefault(r.list_id, []).append((r.position, r.keyword))
     return {lid: [k for _, k in sorted(v)] for lid, v in sorted(out.items())}
 

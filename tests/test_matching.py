@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 from line_tables import lines_df
 from hypothesis import given, settings
@@ -9,8 +11,9 @@ from hypothesis import strategies as st
 
 import model
 from lexicount.functions.consuming import consume
+from lexicount.functions.finder import KeywordFinder
 from lexicount.operators.counts import keyword_counts, keyword_counts_all_lists
-from lexicount.operators.tokens import join_keyword_table, match_keywords
+from lexicount.operators.tokens import filter_keyword_tokens, join_keyword_table, lowercase_tokens, match_keywords
 
 CIVICS = ["education", "politics", "sports", "agriculture"]
 
@@ -98,10 +101,10 @@ def test_plain_counts_match_python_count(spark, texts):
     assert got == exp
 
 
-def test_lists_counted_in_several_passes(spark):
+def test_lists_consume_on_their_own(spark):
     lists = {1: ["sports"], 2: ["port", "sports"], 3: ["politics"]}
     df = lines_df(spark, [("d", 0, "transports politics")])
-    got = keyword_counts_all_lists(df, lists, pass_keywords=2).collect()
+    got = keyword_counts_all_lists(df, lists).collect()
     assert sorted(map(tuple, got)) == [(1, "d", "sports", 1), (2, "d", "port", 1), (3, "d", "politics", 1)]
 
 
@@ -111,11 +114,10 @@ def test_matches_by_token(spark):
     assert sorted(map(tuple, got)) == [("d", 0, 2, "sports", 2), ("d", 9, 1, "politics", 1)]
 
 
-@pytest.mark.parametrize("broadcast_rows", [10, 1])
-def test_keyword_table_of_any_size(spark, broadcast_rows):
+def test_keyword_table(spark):
     df = lines_df(spark, [("d", 0, "a There"), ("d", 0, "a There"), ("d", 8, "herehere"), ("d", 20, None)])
     table = spark.createDataFrame([("ther",), ("ere",), ("here",), ("here",)], "keyword string")
-    got = join_keyword_table(df, table, broadcast_rows).collect()
+    got = join_keyword_table(df, table).collect()
     assert sorted(map(tuple, got)) == [
         ("d", 0, 2, "ere"), ("d", 0, 2, "here"), ("d", 0, 2, "ther"), ("d", 8, 1, "ere"), ("d", 8, 1, "here"),
     ]
@@ -127,7 +129,8 @@ def test_keyword_table_of_any_size(spark, broadcast_rows):
     keywords=st.lists(st.text(alphabet="abé中", min_size=1, max_size=4), min_size=1, max_size=4, unique=True),
 )
 def test_one_pass_finds_what_repeated_deletion_finds(token, keywords):
-    assert consume(token, [k.encode() for k in keywords]) == model.consume_token(token, keywords)
+    found = consume(token, KeywordFinder(tuple(keywords)))
+    assert [found.get(i, 0) for i in range(len(keywords))] == model.consume_token(token, keywords)
 
 
 def test_very_long_token(spark):
@@ -136,3 +139,25 @@ def test_very_long_token(spark):
     assert [r.n for r in keyword_counts(lines, ["sports"]).collect()] == [12_001]
     matches = match_keywords(lines, ["sports", "politics"]).collect()
     assert sorted((r.token_no, r.keyword, r.n) for r in matches) == [(1, "sports", 12_000), (2, "politics", 1), (2, "sports", 1)]
+
+
+def test_fifty_thousand_keywords_count_like_their_parts(spark):
+    dice = random.Random(3)
+    word = lambda n: "".join(dice.choice("abcdef") for _ in range(n))
+    keywords = list(dict.fromkeys(word(dice.randrange(4, 9)) for _ in range(60_000)))[:50_000]
+    texts = [("d%d" % (i % 3), i, " ".join(word(30) for _ in range(20))) for i in range(30)]
+    lines = lines_df(spark, texts)
+    for consuming in (True, False):
+        found = {(r.doc_id, r.keyword): r.n for r in keyword_counts(lines, keywords, consuming).collect()}
+        assert found == model.document_counts(texts, keywords, consuming)
+    tokens = {(r.doc_id, r.byte_offset, r.token_no): r.token for r in filter_keyword_tokens(lines, keywords).collect()}
+    held = {(d, o, n, k) for (d, o, n), t in tokens.items() for k in keywords if k in t}
+    table = spark.createDataFrame([(k,) for k in keywords], "keyword string")
+    assert {tuple(r) for r in join_keyword_table(lines, table).collect()} == held
+
+
+def test_lower_cased_tokens(spark):
+    scanned = lines_df(spark, [("d", 0, "İstanbul\tSPORTS. ǅ"), ("d", 5, None), ("e", 0, "\u000bΣΑΣ ")]).withColumnRenamed("line", "text")
+    assert sorted(map(tuple, lowercase_tokens(scanned).collect())) == [
+        ("d", 0, 1, "i\u0307stanbul"), ("d", 0, 2, "sports."), ("d", 0, 3, "ǆ"), ("e", 0, 1, "\u000bσας"),
+    ]
