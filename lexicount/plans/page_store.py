@@ -11,6 +11,11 @@ records the version now applied to each page, so that
 * a job that stops half-way can simply be run again: rows are written
   before versions, and both writes are idempotent.
 
+Spark deletes a bucket's old files before it moves new ones in. Buckets are
+therefore written to a staging folder first, and a note tells that they wait
+there. A stop between the two steps loses nothing: whoever opens the store next
+copies the staged buckets again.
+
 A bucket whose pages were all deleted is kept as one marker row with a null
 page id, because dynamic overwrite only replaces partitions it writes.
 """
@@ -19,6 +24,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,18 +47,35 @@ def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame |
         return None
 
 
+ROWS_PER_BUCKET = 4_000_000
+
+
+def buckets_for(n_rows: int) -> int:
+    """Buckets of bounded size for a table of about so many rows."""
+    return max(8, ceil(n_rows / ROWS_PER_BUCKET))
+
+
 class PageStore:
-    """Rows keyed by ``doc_id`` under ``root``, replaced page by page."""
+    """Rows keyed by ``doc_id`` under ``root``, replaced page by page.
+
+    ``buckets`` holds for a new store; an existing one keeps the number it was
+    initialized with.
+    """
 
     def __init__(self, spark: SparkSession, root: str, row_schema: str, buckets: int = 64):
         self.spark = spark
         self.root = root
         self.row_schema = row_schema
-        self.buckets = buckets
         self.rows_path = os.path.join(root, "rows")
         self.versions_path = os.path.join(root, "versions")
         self.ready_path = os.path.join(root, "ready")
         self.staging = os.path.join(root, "_staging")
+        ready = read_if_present(spark, self.ready_path, "buckets int")
+        self.buckets = (ready.first() or [buckets])[0] if ready is not None else buckets
+        for name in ("rows", "versions"):
+            waiting = read_if_present(spark, self._note_path(name), "waiting boolean")
+            if waiting is not None and waiting.where("waiting").count():
+                self._copy_staged(name)
 
     def bucket_of(self, doc_id) -> F.Column:
         return F.pmod(F.xxhash64(doc_id), F.lit(self.buckets)).cast("int")
@@ -65,7 +88,7 @@ class PageStore:
 
     def is_initialized(self) -> bool:
         """True once ``initialize`` has finished, also if the store holds no row yet."""
-        return read_if_present(self.spark, self.ready_path, "id bigint") is not None
+        return read_if_present(self.spark, self.ready_path, "buckets int") is not None
 
     def rows(self) -> DataFrame:
         df = read_if_present(self.spark, self.rows_path, f"{self.row_schema}, bucket int")
@@ -89,26 +112,40 @@ class PageStore:
 
     # -- writing --------------------------------------------------------
 
-    def _write_buckets(self, df: DataFrame, path: str, name: str) -> None:
+    def _note_path(self, name: str) -> str:
+        return os.path.join(self.root, "waiting", name)
+
+    def _note(self, name: str, waiting: bool) -> None:
+        # A stop while this is replaced leaves no note, which is right both before and after the copy.
+        self.spark.range(1).select(F.lit(waiting).alias("waiting")).write.mode("overwrite").parquet(self._note_path(name))
+
+    def _write_buckets(self, df: DataFrame, name: str) -> None:
+        """Replaces the buckets in ``df``; its rows are gathered by bucket, large ones in several files."""
         staged = os.path.join(self.staging, name)
-        df.write.mode("overwrite").partitionBy("bucket").parquet(staged)
+        df.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(staged)
+        self._note(name, True)
+        self._copy_staged(name)
+
+    def _copy_staged(self, name: str) -> None:
         (
-            self.spark.read.parquet(staged)
+            self.spark.read.parquet(os.path.join(self.staging, name))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("bucket")
-            .parquet(path)
+            .parquet(os.path.join(self.root, name))
         )
+        self._note(name, False)
 
-    def initialize(self, rows: DataFrame) -> None:
+    def initialize(self, rows: DataFrame, buckets: int | None = None) -> None:
         """Replaces the whole store with ``rows`` and no applied versions."""
+        self.buckets = buckets or self.buckets
         rows.withColumn("bucket", self.bucket_of(F.col("doc_id"))).write.mode("overwrite").partitionBy(
             "bucket"
         ).parquet(self.rows_path)
         empty = self.spark.createDataFrame([], VERSION_SCHEMA)
         empty.withColumn("bucket", F.lit(0)).write.mode("overwrite").partitionBy("bucket").parquet(self.versions_path)
         # Written last: an empty partitioned table leaves no file that could tell a finished start from none.
-        self.spark.range(1).write.mode("overwrite").parquet(self.ready_path)
+        self.spark.range(1).select(F.lit(self.buckets).alias("buckets")).write.mode("overwrite").parquet(self.ready_path)
 
     def _touched_buckets(self, changed: DataFrame) -> list[int]:
         """Bucket ids of the changed pages; at most ``buckets`` values, so safe to collect."""
@@ -144,7 +181,7 @@ class PageStore:
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
-        self._write_buckets(out, self.rows_path, "rows")
+        self._write_buckets(out, "rows")
 
     def apply(self, candidates: DataFrame, rows_for: Callable[[DataFrame], DataFrame]) -> int:
         """Applies page versions that are newer than the ones already applied.
@@ -180,5 +217,5 @@ class PageStore:
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
-        self._write_buckets(out, self.versions_path, "versions")
+        self._write_buckets(out, "versions")
         return n_changed

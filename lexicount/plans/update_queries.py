@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from lexicount.operators import approx, ranking, saved, topics, updates
 from lexicount.operators.counts import document_counts_wide, keyword_counts, text_keyword_counts
+from lexicount.plans.corpus_counts import follow_corpus
 from lexicount.plans.corpus_queries import DEFAULT_LIST, _counts, _documents, _keywords, _lines
-from lexicount.plans.page_store import PageStore
+from lexicount.plans.page_store import PageStore, buckets_for
 from lexicount.sources.corpus import ingest_corpus
 from lexicount.sources.tables import (
     CORPUS_TABLE,
@@ -76,7 +77,8 @@ def approx_update_delay_quantiles(spark: SparkSession, tables_dir: str) -> DataF
 def corpus_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Loads the corpus table and merges every applicable update into it by page."""
     store = PageStore(spark, output_dir(spark, "corpus_upsert", tables_dir), LINE_ROW_SCHEMA)
-    store.initialize(_baseline(spark, tables_dir).withColumn("update_id", F.lit(None).cast("long")))
+    n_lines = read_table(spark, tables_dir, CORPUS_TABLE).count()
+    store.initialize(_baseline(spark, tables_dir).withColumn("update_id", F.lit(None).cast("long")), buckets_for(n_lines))
     versions = updates.latest_versions(updates.applicable_updates(_updates(spark, tables_dir)))
     store.apply(versions, updates.body_lines)
     return store.rows()
@@ -97,14 +99,15 @@ def keyword_count_changes(spark: SparkSession, tables_dir: str, list_id: int = D
 
 
 def incremental_keyword_counts(spark: SparkSession, tables_dir: str, list_id: int = DEFAULT_LIST) -> DataFrame:
-    """Keeps a saved count table current: only pages with a newer version than the applied one are counted.
+    """Keeps a saved count table current: only pages that changed since the last run are counted.
 
-    The whole corpus is counted once, when no table is saved for these keywords.
+    Changes come as updates, or as pages of the corpus folder that are new,
+    altered or gone. The whole corpus is counted once, when no table is saved
+    for these keywords.
     """
     kws = _keywords(spark, tables_dir, list_id)
     store = PageStore(spark, output_dir(spark, "incremental_keyword_counts", tables_dir, *kws), COUNT_ROW_SCHEMA)
-    if not store.is_initialized():
-        store.initialize(keyword_counts(_lines(spark, tables_dir), kws))
+    follow_corpus(store, _lines(spark, tables_dir), kws)
     versions = updates.latest_versions(updates.applicable_updates(_updates(spark, tables_dir)))
     store.apply(versions, put_counts(kws))
     return store.rows()

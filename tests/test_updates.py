@@ -5,8 +5,11 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from line_tables import lines_df
+from pyspark.sql import functions as F
 
 from lexicount.operators import updates
+from lexicount.plans.corpus_counts import follow_corpus
 from lexicount.plans.page_store import PageStore
 
 SCHEMA = ("update_id bigint, file_path string, op string, fetched_at timestamp, arrived_at timestamp, "
@@ -72,8 +75,6 @@ def test_change_feed(spark, msgs):
 
 def test_page_store_is_idempotent_and_ignores_older_versions(spark, msgs, base, tmp_path):
     store = PageStore(spark, str(tmp_path), "doc_id string, line_no bigint, line string, update_id bigint", buckets=4)
-    from pyspark.sql import functions as F
-
     store.initialize(base.withColumn("update_id", F.lit(None).cast("long")))
     newest = updates.latest_versions(updates.applicable_updates(msgs.where("update_id != 2")))
     assert store.apply(newest, updates.body_lines) == 3
@@ -84,6 +85,49 @@ def test_page_store_is_idempotent_and_ignores_older_versions(spark, msgs, base,
     assert sorted(map(tuple, store.rows().collect())) == expect
 
 
+@pytest.mark.parametrize("stopped", ["rows", "versions"])
+def test_a_stop_while_buckets_are_replaced_loses_no_page(spark, msgs, base, tmp_path, monkeypatch, stopped):
+    open_store = lambda: PageStore(spark, str(tmp_path), "doc_id string, line_no bigint, line string, update_id bigint", buckets=1)
+    store = open_store()
+    store.initialize(base.withColumn("update_id", F.lit(None).cast("long")))
+    newest = updates.latest_versions(updates.applicable_updates(msgs))
+    copy = PageStore._copy_staged
+
+    def stop(self, name):
+        """Spark has deleted the old buckets and is stopped before it moves the new ones in."""
+        if name != stopped:
+            return copy(self, name)
+        spark.read.parquet(f"{self.staging}/{name}").limit(0).write.mode("overwrite").parquet(f"{self.root}/{name}")
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched:
+        patched.setattr(PageStore, "_copy_staged", stop)
+        with pytest.raises(KeyboardInterrupt):
+            store.apply(newest, updates.body_lines)
+    again = open_store()
+    again.apply(newest, updates.body_lines)
+    assert sorted(map(tuple, again.rows().collect())) == sorted(map(tuple, updates.corpus_upsert(base, msgs).collect()))
+    assert again.apply(newest, updates.body_lines) == 0
+
+
+def test_counts_follow_the_corpus_folder(spark, tmp_path):
+    store = PageStore(spark, str(tmp_path), "doc_id string, keyword string, n bigint")
+    pages = {"a": ["sports"], "b": ["sports x", "politics"], "c": ["politics"], "d": ["x"]}
+
+    def follow():
+        rows = [(d, 9 * i, line) for d, lines in pages.items() for i, line in enumerate(lines)]
+        return follow_corpus(store, lines_df(spark, rows + rows[:2]), ["sports", "politics"])
+
+    counts = lambda: sorted(map(tuple, store.rows().collect()))
+    assert (follow(), follow()) == (4, 0)
+    deleted = spark.createDataFrame([("c", t(1), 1, "delete", None)], "file_path string, fetched_at timestamp, update_id bigint, op string, body string")
+    assert store.apply(deleted, lambda v: store.rows().limit(0)) == 1
+    del pages["a"]
+    pages |= {"b": ["sports sports"], "c": ["sports"], "e": ["politics"]}
+    assert (follow(), follow()) == (3, 0)
+    assert counts() == [("b", "sports", 2), ("e", "politics", 1)]
+
+
 def test_delay_reports(msgs):
     rep = {r.day: r for r in updates.late_update_report(msgs).collect()}
     assert rep[dt.date(2024, 1, 1)].n_late == 1 and rep[dt.date(2024, 1, 3)].n_updates == 1
