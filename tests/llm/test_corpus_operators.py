@@ -207,6 +207,18 @@ def test_page_text(spark):
     assert found == {1: "A & B c de f", 2: "first own words", 3: "second", 4: ""}
 
 
+@pytest.mark.parametrize("page, text", [
+    ('<article><p class="ad">no<p>a</p><ul><li class="share">no<li>b</ul>c <span class="advert">no <span>no</span></span>d</article>', "a b c d"),
+    ('<main class="has-sidebar">a</main>', "a"), ('<div class="content no-sidebar"><article>a</article></div>', "a"),
+    ('<article class="post share-price">a<section id="comments"><article>no</article></section></article>', "a"),
+    ('<article>a<article class="comment">no</article>b<div class="cookie-banner x">no</div></article><p>no', "a b"),
+    ('<article><p class="ad">no<div>a</div><table><tr><td class=sponsored>no<td>b</table></article>', "a b"),
+    ('<article>a<span class="ad">no<p>no</article>', "a"), ("<article></article>", ""),
+])
+def test_what_belongs_to_an_article(page, text):
+    assert " ".join(page_text.page_blocks(page)[0]) == text
+
+
 def test_small_tables_are_searched_exactly(spark):
     x = np.random.default_rng(0).normal(size=(60, 4)).astype("float32")
     x[7] = x[3]
