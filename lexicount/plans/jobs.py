@@ -77,7 +77,7 @@ def rank_signature_report(counts: DataFrame, out_dir: str, save_counts: bool = T
     counted = _save(ranking.signature_histogram(sigs), os.path.join(out_dir, "histogram_counts"))
     hist = _save(ranking.with_report_position(counted), os.path.join(out_dir, "histogram_table"))
     write_kv_text(hist, F.col("signature"), F.col("n_docs"), os.path.join(out_dir, "histogram"),
-                  single_file=True, order_by=[F.col("position")])
+                  order_by=[F.col("position")])
     return hist.select("signature", "n_docs", "position")
 
 
@@ -87,7 +87,7 @@ def rank_signature_report_legacy(counts: DataFrame, out_dir: str, save_counts: b
     hist = ranking.signature_histogram(ranking.rank_signature_legacy(saved))
     hist = _save(hist, os.path.join(out_dir, "histogram_table"))
     write_kv_text(hist, F.col("signature"), F.col("n_docs"), os.path.join(out_dir, "histogram"),
-                  single_file=True, order_by=[F.col("signature")])
+                  order_by=[F.col("signature")])
     return hist
 
 

@@ -30,15 +30,18 @@ def write_kv_text(df: DataFrame, key: Column, value: Column, out_dir: str, singl
                   order_by: list[Column] | None = None) -> None:
     """Writes ``key TAB value`` lines as UTF-8 text, replacing ``out_dir`` whole.
 
-    ``single_file`` with ``order_by`` gives one file with its lines in that
-    order; use it only for reports, whose size is bounded by the keyword
-    list, never for per-document tables.
+    With ``order_by`` the lines are in that order, first within a file and then
+    from file to file by name. ``single_file`` gives one file, written by one
+    task; use it only for reports that are bounded by the keyword list or must
+    be one file, never for per-document tables.
     """
     lines = df.select(kv_line(key, value).alias("value"), *(order_by or []))
     if single_file:
         lines = lines.repartition(1)
-        if order_by:
-            lines = lines.sortWithinPartitions(*order_by)
+    elif order_by:
+        lines = lines.repartitionByRange(*order_by)
+    if order_by:
+        lines = lines.sortWithinPartitions(*order_by)
     lines.select("value").write.mode("overwrite").text(out_dir)
 
 

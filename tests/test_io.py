@@ -78,3 +78,16 @@ def test_line_numbers_match_a_window_on_real_lines(spark, small_dir):
         .select("doc_id", F.row_number().over(w).cast("long").alias("line_no"), "line")
     )
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, exp.collect()))
+
+
+def test_ordered_text_is_written_by_many_tasks(spark, tmp_path):
+    out, rows = str(tmp_path / "ordered"), [(f"{i * 7919 % 5000:05d}", i) for i in range(5000)]
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        df = spark.createDataFrame(rows, "k string, v long")
+        write_kv_text(df, F.col("k"), F.col("v"), out, order_by=[F.col("k")])
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    files = sorted((tmp_path / "ordered").glob("part-*"))
+    assert len(files) > 1
+    assert [line for f in files for line in f.read_text().splitlines()] == [f"{k}\t{v}" for k, v in sorted(rows)]

@@ -16,6 +16,7 @@ from line_tables import lines_df
 import model
 from lexicount.functions.finder import KeywordFinder
 from lexicount.operators.consensus import consensus_ranking, schulze_ranks
+from lexicount.operators.placement import keyword_hits_by_section, shared_line_hits
 from lexicount.operators.proximity import keyword_positions, keyword_proximity
 from lexicount.operators.token_index import documents_with_tokens, indexed_keyword_counts
 from lexicount.operators.trend import dominant_keyword_trend
@@ -277,3 +278,52 @@ def test_proximity_across_lines_blocks_and_buckets(spark, distance, bucket):
     rows = [(d, 7 * i, line) for d, lines in texts.items() for i, line in enumerate(lines)]
     hits = keyword_positions(lines_df(spark, rows + rows[::3] + [("d", 999, None)]), ["c", "b", "a"], block_bytes=30)
     assert {tuple(r) for r in keyword_proximity(hits, distance, bucket).collect()} == proximity_model(texts, ["c", "b", "a"], distance)
+
+
+def shared_model(rows, lists) -> set[tuple]:
+    lines = {k: line for k, line in model.distinct_lines(rows).items() if line is not None}
+    owners = defaultdict(set)
+    for (doc, _), line in lines.items():
+        owners[line.removesuffix("\r")].add(doc)
+    common = [(d, o, line) for (d, o), line in lines.items() if len(owners[line.removesuffix("\r")]) > 1]
+    out = set()
+    for list_id, keywords in lists.items():
+        shared = model.document_counts(common, keywords)
+        out |= {(list_id, d, k, n, shared.get((d, k), 0)) for (d, k), n in model.document_counts(rows, keywords).items()}
+    return out
+
+
+def test_shared_lines_equal_a_comparison_of_all_lines(spark, folder):
+    found = {tuple(r) for r in queries.shared_line_hits(spark, folder).collect()}
+    assert found == shared_model(table(spark, folder, "page_lines"), keyword_lists(spark, folder)) != set()
+
+
+def test_shared_lines_at_odd_places(spark):
+    rows = [("a", 0, "sports"), ("a", 9, "sports"), ("b", 0, "x sports"), ("c", 0, "x sports\r"), ("c", 9, "X sports"), ("c", 9, "X sports"), ("d", 0, None)]
+    lists = {5: ["sports"], 6: ["port", "x"]}
+    assert {tuple(r) for r in shared_line_hits(lines_df(spark, rows), lists).collect()} == shared_model(rows, lists)
+
+
+def section_model(rows, keywords) -> set[tuple]:
+    sections = defaultdict(list)
+    number, heading = Counter(), {}
+    for (doc, offset), line in sorted(model.distinct_lines(rows).items()):
+        if line is not None and (start := regex.search("(?i)<h2", line, flags=regex.ASCII)):
+            number[doc] += 1
+            end = regex.search("(?i)</h2", line, pos=start.end(), flags=regex.ASCII)
+            text = regex.sub(r"(?s)<[^>]*(>|\Z)", "", line[start.start() : end.start() if end else len(line)])
+            heading[doc, number[doc]] = text.strip(" \t\r")
+        sections[doc, number[doc]].append((doc, offset, line))
+    return {(*s, heading.get(s), k, n) for s, part in sections.items() for (_, k), n in model.document_counts(part, keywords).items()}
+
+
+def test_sections_equal_a_reading_in_order(spark, folder):
+    found = {tuple(r) for r in queries.keyword_hits_by_section(spark, folder).collect()}
+    assert found == section_model(table(spark, folder, "page_lines"), keyword_lists(spark, folder)[1001]) != set()
+
+
+def test_sections_across_blocks(spark):
+    texts = ["sports", "<H2 class=x> A <b>sports</b>\t</h2>sports <h2>no</h2>", "politics", None, "x<h2", "sports", "<h2>b<i sports", "</h2>", "sports politics"]
+    rows = [(d, 10 * i, t) for d in "ab" for i, t in enumerate(texts)]
+    found = keyword_hits_by_section(lines_df(spark, rows + rows[:5]), ["sports", "politics"], block_bytes=25).collect()
+    assert {tuple(r) for r in found} == section_model(rows, ["sports", "politics"])
