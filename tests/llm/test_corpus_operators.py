@@ -233,6 +233,23 @@ def test_small_tables_are_searched_exactly(spark):
     assert {r["query_id"] for r in found} == {3, 20}
 
 
+def test_learned_parts_find_the_nearest(spark):
+    rng = np.random.default_rng(6)
+    x = (rng.normal(size=(40, 16))[rng.integers(0, 40, 8000)] * 2 + rng.normal(size=(8000, 16))).astype("float32")
+    table = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(x)], "vec_id long, embedding array<float>")
+    router, probes = neighbours.fit_router(table, len(x))
+    assert router is not None and probes < len(np.unique(router(x.astype(float)).argmax(1)))
+    found = defaultdict(set)
+    for r in neighbours.nearest_vectors(table, table.where("vec_id % 40 = 0")).collect():
+        found[r["query_id"]].add(r["vec_id"])
+    x, right = x.astype(float), 0
+    for q in range(0, len(x), 40):
+        far = ((x - x[q]) ** 2).sum(1)
+        far[q] = np.inf
+        right += len(found[q] & set(np.argsort(far)[:10].tolist()))
+    assert right >= 0.9 * 10 * len(found) and len(found) == 200
+
+
 def test_encoder_keeps_ids_right_when_its_cache_is_full(monkeypatch):
     monkeypatch.setattr(tokens, "CACHED_WORDS", 20)
     path = tokenizer_path("byte_bpe_50k.json")
