@@ -1,6 +1,6 @@
 """Corpus-level statistics over a count table ``(doc_id, keyword, n)``, ``n > 0``.
 
-Keyword lists are short and bounded (see ``MAX_KEYWORDS``), so per-keyword
+Keyword lists are configuration, far smaller than the corpus, so per-keyword
 results are small; per-document results keep the partitioning by
 ``doc_id`` that the counts already have.
 """
