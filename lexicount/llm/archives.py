@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexicount.llm.common import new_folder, saved
+from lexicount.llm.common import new_folder, saved, store_uri
 
 SEGMENT_BYTES = 32_768
 VERSION = b"WARC/1.1\r\n"
@@ -85,7 +85,7 @@ def write_archives(captures: DataFrame, min_revisit_bytes: int = 0, segment_byte
         for batch in batches:
             for page, url, message, digest, first in zip(*[c.to_pylist() for c in batch.columns]):
                 if sink is None:
-                    store, at = fs.FileSystem.from_uri(path)
+                    store, at = fs.FileSystem.from_uri(store_uri(path))
                     store.create_dir(at.rpartition("/")[0], recursive=True)
                     # The records are compressed already.
                     sink = store.open_output_stream(at, compression=None)
@@ -154,7 +154,7 @@ def read_archives(files: DataFrame) -> DataFrame:
     def fields_of(batches):
         for batch in batches:
             for path in batch.column(0).to_pylist():
-                store, at = fs.FileSystem.from_uri(path)
+                store, at = fs.FileSystem.from_uri(store_uri(path))
                 with store.open_input_stream(at, compression=None) as raw, gzip.open(raw) as stream:
                     yield from _records(stream)
 

@@ -22,6 +22,12 @@ def new_folder(spark: SparkSession, job: str) -> str:
     return os.path.join(work_dir(spark), "lexicount", job, uuid.uuid4().hex)
 
 
+def store_uri(path: str) -> str:
+    """A path as pyarrow's file systems name it; Spark's names for S3 are s3a and s3n."""
+    scheme, mark, rest = path.partition("://")
+    return f"s3://{rest}" if mark and scheme.lower() in ("s3a", "s3n") else path
+
+
 def saved(df: DataFrame, job: str) -> DataFrame:
     """Writes ``df`` as Parquet to the shared work folder and reads it again.
 

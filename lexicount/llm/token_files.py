@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexicount.llm.common import _before, documents, new_folder, saved
+from lexicount.llm.common import _before, documents, new_folder, saved, store_uri
 from lexicount.llm.tokens import encoded, text_encoder, tokenizer_path
 
 MARK = b"IDPLANE1"
@@ -126,7 +126,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int)
         writer = None
         for keys, ids in encoded(batches, text_encoder(tokenizer, end_id)):
             if writer is None:
-                store, at = fs.FileSystem.from_uri(path)
+                store, at = fs.FileSystem.from_uri(store_uri(path))
                 store.create_dir(at.rpartition("/")[0], recursive=True)
                 writer = PlaneWriter(store.open_output_stream(at))
             for key, x in zip(keys, ids):
@@ -147,7 +147,7 @@ def read_token_files(files: DataFrame) -> DataFrame:
     def read(batches):
         for batch in batches:
             for path, first in zip(batch.column("path").to_pylist(), batch.column("first").to_pylist()):
-                store, at = fs.FileSystem.from_uri(path)
+                store, at = fs.FileSystem.from_uri(store_uri(path))
                 with store.open_input_file(at) as source:
                     reader = PlaneReader(source)
                     crc = np.zeros(len(reader.n), dtype=np.int64)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from lexicount.llm import archives, line_chunks, mixing, neighbours, ngram_join, packing, page_text, quality, sharding, tokens
-from lexicount.llm.common import word_count
+from lexicount.llm.common import store_uri, word_count
 from lexicount.llm.token_files import read_token_files, write_token_files
 from lexicount.llm.tokens import tokenizer_path
 
@@ -271,3 +271,7 @@ def test_encoders_give_the_ids_of_the_library(name, kind):
     expected = [[*x.ids, 1] for x in own.encode_batch(texts, add_special_tokens=False)]
     found = [x.tolist() for x in encoder.encode(texts)]
     assert [t for t, a, b in zip(texts, found, expected) if a != b] == []
+
+
+def test_stores_are_named_as_their_client_names_them():
+    assert [store_uri(p) for p in ("s3a://b/x", "s3n://b", "hdfs://h/x", "file:///x", "/x")] == ["s3://b/x", "s3://b", "hdfs://h/x", "file:///x", "/x"]
