@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -143,6 +143,41 @@ def test_equal_texts_share_a_shard(spark):
     assert {len(s) for s in slots.values()} <= {len(given) // 8, len(given) // 8 + 1}
 
 
+def test_similar_texts_gather_in_even_shards(spark):
+    rng = random.Random(3)
+    word = lambda: f"w{rng.randrange(9000)}"
+    given = []
+    for k in range(60):
+        text = [word() for _ in range(80)]
+        # Copies that differ in one word; made up for the test.
+        given += [(k, " ".join([*text[:at], word(), *text[at + 1 :]])) for at in rng.sample(range(80), 2 + k % 4)]
+    given += [(None, " ".join(word() for _ in range(30))) for _ in range(200)]
+    rng.shuffle(given)
+    table = spark.createDataFrame([(k, t) for k, (_, t) in enumerate(given)], "doc_id long, text string").repartition(5)
+    shards, sizes = defaultdict(set), Counter()
+    for r in sharding.deal_by_rows(table, 6).collect():
+        shards[given[r["doc_id"]][0]].add(r["shard"])
+        sizes[r["shard"]] += 1
+    del shards[None]
+    assert sum(len(s) == 1 for s in shards.values()) >= 50
+    assert max(sizes.values()) - min(sizes.values()) <= 1
+
+
+def test_admitted_moves_overfill_no_shard():
+    rng = random.Random(5)
+    for _ in range(200):
+        room = [rng.randrange(4) for _ in range(5)]
+        moves = [(rng.randrange(1, 9), rng.randrange(1, 6), *rng.sample(range(5), 2), k) for k in range(30)]
+        left = list(room)
+        made = sharding.admitted(moves, left)
+        assert len(set(made)) == len(made) and set(made) <= set(moves)
+        for _, size, shard, to, _ in made:
+            room[to] -= size
+            room[shard] += size
+        assert left == room and min(room) >= 0
+    assert len(sharding.admitted([(1, 3, 0, 1), (1, 3, 1, 0)], [0, 0])) == 2
+
+
 def test_token_files_round_trip(spark, docs, tmp_path):
     path = tokenizer_path("word_bpe_49k.json")
     files = write_token_files(docs, f"file://{tmp_path}", path, end_id=2)
