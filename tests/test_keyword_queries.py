@@ -15,6 +15,7 @@ from line_tables import lines_df
 
 import model
 from lexicount.functions.finder import KeywordFinder
+from lexicount.operators.candidates import keyword_candidates
 from lexicount.operators.consensus import consensus_ranking, schulze_ranks
 from lexicount.operators.placement import keyword_hits_by_section, shared_line_hits
 from lexicount.operators.proximity import keyword_positions, keyword_proximity
@@ -327,3 +328,22 @@ def test_sections_across_blocks(spark):
     rows = [(d, 10 * i, t) for d in "ab" for i, t in enumerate(texts)]
     found = keyword_hits_by_section(lines_df(spark, rows + rows[:5]), ["sports", "politics"], block_bytes=25).collect()
     assert {tuple(r) for r in found} == section_model(rows, ["sports", "politics"])
+
+
+def candidate_model(pages) -> set[tuple]:
+    texts = ["\n".join(lines) for lines in pages.values()]
+    own = Counter(w for t in texts for w in WORD.findall(t))
+    hits = {w: [n for t in texts if (n := t.count(w))] for w in own}
+    return {(w, sum(hits[w]), n, len(hits[w])) for w, n in own.items()}
+
+
+def test_candidates_equal_a_search_for_each_word(spark, folder):
+    assert {tuple(r) for r in queries.keyword_candidates(spark, folder).collect()} == candidate_model(corpus(spark, folder)) != set()
+
+
+def test_candidates_inside_words_and_overlaps(spark):
+    long = "abcdefgh" * 90
+    texts = {"a": ["aaaaa aa a", "ésport sport port rt", long], "b": ["aaa sports_port", long[3:] + " " + long[5:40], "é 1 2"], "c": ["12"]}
+    rows = [(doc, w, n) for doc, lines in texts.items() for w, n in Counter(WORD.findall("\n".join(lines))).items()]
+    found = keyword_candidates(spark.createDataFrame(rows, "doc_id string, word string, n bigint")).collect()
+    assert {tuple(r) for r in found} == candidate_model(texts)
