@@ -52,6 +52,7 @@ def streaming_dominant_histogram(spark: SparkSession, tables_dir: str, list_id:
 
 
 def windowed_keyword_hits(spark: SparkSession, tables_dir: str, list_id: int = DEFAULT_LIST) -> DataFrame:
+    """Keyword hits per hour of fetch time, for windows that are final and those still open when the updates end."""
     out = output_dir(spark, "windowed_keyword_hits", tables_dir, list_id)
     kws = _keywords(spark, tables_dir, list_id)
-    return jobs.windowed_keyword_hits(spark, kws, landing_pattern(tables_dir, UPDATES_TABLE), out)
+    return jobs.windowed_keyword_hits(spark, kws, landing_pattern(tables_dir, UPDATES_TABLE), out).drop("final")

@@ -237,16 +237,16 @@ def windowed_keyword_hits(
     keywords: Sequence[str],
     source: str,
     out_dir: str,
-    trigger_once: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """``(window_start, keyword, hits, n_updates)`` per hour of fetch time.
+    """``(window_start, keyword, hits, n_updates, final)`` per hour of fetch time.
 
     Event time is ``fetched_at`` with a watermark of ``LATENESS``: updates
-    arriving up to that late still land in their window, and a window's
-    state is dropped once the watermark passes its end, after which its
-    row no longer changes.  Each batch's changed window rows are written
-    under their batch id; the result keeps the last row per window.
+    arriving up to that late still land in their window. Once the watermark
+    passes a window's end, its rows are written to ``out_dir/final``, each once,
+    and leave the stream's state. The windows still open when the input ends
+    are read from that state and come with ``final`` false. The job stops there;
+    the next run resumes from it.
     """
     kws = list(keywords)
     stream = (
@@ -263,22 +263,29 @@ def windowed_keyword_hits(
         .agg(F.sum("n").alias("hits"), F.count(F.lit(1)).alias("n_updates"))
         .select(F.col("window.start").alias("window_start"), "keyword", "hits", "n_updates")
     )
-    batches = os.path.join(out_dir, "batches")
+    final, checkpoint = os.path.join(out_dir, "final"), os.path.join(out_dir, "windows")
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(
-            os.path.join(batches, f"batch_id={batch_id}")
-        )
+        # A batch that is run again after a stop replaces its own rows.
+        batch.write.mode("overwrite").parquet(os.path.join(final, f"batch_id={batch_id}"))
 
-    writer = agg.writeStream.outputMode("update").foreachBatch(emit).option(
-        "checkpointLocation", os.path.join(out_dir, "checkpoint")
-    )
-    _run(writer, trigger_once)
+    _run(agg.writeStream.outputMode("append").foreachBatch(emit).option("checkpointLocation", checkpoint), trigger_once=True)
     schema = "window_start timestamp, keyword string, hits bigint, n_updates bigint"
-    written = read_if_present(spark, batches, f"{schema}, batch_id bigint")
-    if written is None:
-        return spark.createDataFrame([], schema)
-    last = written.groupBy("window_start", "keyword").agg(F.max(F.struct("batch_id", "hits", "n_updates")).alias("r"))
-    return last.select(
-        "window_start", "keyword", F.col("r.hits").cast("long").alias("hits"), F.col("r.n_updates").cast("long").alias("n_updates")
+    closed = read_if_present(spark, final, f"{schema}, batch_id bigint")
+    if closed is None:
+        return spark.createDataFrame([], f"{schema}, final boolean")
+    still_open = os.path.join(out_dir, "open")
+    # The stream drops old state as it goes on, so the rows are saved.
+    _open_windows(spark, checkpoint).write.mode("overwrite").parquet(still_open)
+    rows = closed.drop("batch_id").withColumn("final", F.lit(True))
+    return rows.union(spark.read.schema(schema).parquet(still_open).withColumn("final", F.lit(False)))
+
+
+def _open_windows(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The rows of windows that can still change, as the stream's last batch left them."""
+    operators = spark.read.format("state-metadata").load(checkpoint).where("operatorName = 'stateStoreSave'")
+    state = spark.read.format("statestore").option("operatorId", operators.first()["operatorId"]).load(checkpoint)
+    return state.select(
+        F.col("key.window.start").alias("window_start"), F.col("key.keyword").alias("keyword"),
+        F.col("value.sum").alias("hits"), F.col("value.count").alias("n_updates"),
     )

@@ -114,14 +114,20 @@ def test_corpus_counts_survive_a_stop_between_the_writes(spark, tmp_path, monkey
 
 
 def test_hourly_windows(spark, tmp_path):
-    land = str(tmp_path / "land")
-    _land(spark, land, FILES)
-    got = jobs.windowed_keyword_hits(spark, KW, f"{land}/page_updates*.parquet", str(tmp_path / "w"), max_files_per_trigger=1)
-    rows = sorted((r.window_start, r.keyword, r.hits, r.n_updates) for r in got.collect())
-    assert rows == [
-        (t(1), "politics", 1, 1),
-        (t(2), "politics", 1, 1),
-        (t(2), "sports", 2, 1),
-        (t(4), "politics", 1, 1),
-        (t(4), "sports", 1, 1),
-    ]
+    land, out = str(tmp_path / "land"), str(tmp_path / "w")
+
+    def run():
+        got = jobs.windowed_keyword_hits(spark, KW, f"{land}/page_updates*.parquet", out, max_files_per_trigger=1)
+        return sorted(map(tuple, got.collect()))
+
+    first = [(t(1), "politics", 1, 1), (t(2), "politics", 1, 1), (t(2), "sports", 2, 1)]
+    last = [(t(4), "politics", 1, 1), (t(4), "sports", 1, 1)]
+    _land(spark, land, FILES[:2])
+    assert run() == [(*r, False) for r in first]
+    # 30 days after 3 January, the first windows can no longer change.
+    much_later = dt.datetime(2024, 2, 2, 5)
+    _land(spark, land, [*FILES, [(7, "c/D", "put", much_later, much_later, None, "sports")]])
+    expected = [*((*r, True) for r in first), *((*r, False) for r in last), (much_later, "sports", 1, 1, False)]
+    assert run() == expected
+    assert run() == expected
+    assert spark.read.parquet(f"{out}/final").count() == len(first)
