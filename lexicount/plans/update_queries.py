@@ -165,10 +165,13 @@ def _pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return topics.labeled_pages(_current(spark, tables_dir), _documents(spark, tables_dir))
 
 
-def _features(spark: SparkSession, tables_dir: str, list_id: int) -> DataFrame:
+def _features(spark: SparkSession, tables_dir: str, list_id: int, job: str) -> DataFrame:
+    """Keyword profiles, saved for ``job`` because fitting a model reads them many times."""
     kws = _keywords(spark, tables_dir, list_id)
     wide = document_counts_wide(_lines(spark, tables_dir), [kws])
-    return topics.profile_features(_documents(spark, tables_dir), wide, len(kws))
+    out = output_dir(spark, "keyword_profiles", job, tables_dir, list_id)
+    topics.profile_features(_documents(spark, tables_dir), wide, len(kws)).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
 
 
 def current_topic_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -186,15 +189,15 @@ def winner_label_agreement(spark: SparkSession, tables_dir: str, list_id: int =
 
 
 def topic_classifier(spark: SparkSession, tables_dir: str, list_id: int = DEFAULT_LIST) -> DataFrame:
-    return topics.topic_classifier(_features(spark, tables_dir, list_id), _pages(spark, tables_dir))
+    return topics.topic_classifier(_features(spark, tables_dir, list_id, "topic_classifier"), _pages(spark, tables_dir))
 
 
 def label_noise_review(spark: SparkSession, tables_dir: str, list_id: int = DEFAULT_LIST) -> DataFrame:
-    return topics.label_noise_review(_features(spark, tables_dir, list_id), _pages(spark, tables_dir))
+    return topics.label_noise_review(_features(spark, tables_dir, list_id, "label_noise_review"), _pages(spark, tables_dir))
 
 
 def profile_clusters(spark: SparkSession, tables_dir: str, list_id: int = DEFAULT_LIST, k: int = 4) -> DataFrame:
-    return topics.profile_clusters(_features(spark, tables_dir, list_id), k)
+    return topics.profile_clusters(_features(spark, tables_dir, list_id, "profile_clusters"), k)
 
 
 # --- estimates -------------------------------------------------------------

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import math
+from collections import Counter, defaultdict
 
 from lexicount.operators import approx
 from lexicount.operators.counts import keyword_counts
+from lexicount.plans import corpus_queries as queries
 from lexicount.sources.corpus import visible_lines
 
 KW = ["tion", "ther", "ing", "ere"]
@@ -45,3 +47,21 @@ def test_sampled_totals(spark, small_dir):
     a = sorted(map(tuple, approx.sampled_keyword_totals(lines, KW, rate=0.2, seed=9).collect()))
     b = sorted(map(tuple, approx.sampled_keyword_totals(lines, KW, rate=0.2, seed=9).collect()))
     assert a == b and len(a) == len(KW)
+
+
+def test_top_signatures_are_the_most_common_rankings(spark, small_dir):
+    counts = keyword_counts(_lines(spark, small_dir), KW)
+    pages = defaultdict(list)
+    for r in counts.collect():
+        pages[r.doc_id].append((-r.n, r.keyword))
+    signatures = Counter(tuple(k for _, k in sorted(hits)) for hits in pages.values())
+    top = approx.approx_top_signatures(counts, 3).collect()
+    assert [r.n_docs_est for r in top] == [float(n) for _, n in signatures.most_common(3)]
+
+
+def test_all_lists_report_holds_each_list_s_own_report(spark, small_dir):
+    found = defaultdict(set)
+    for r in queries.dominant_report_all_lists(spark, small_dir).collect():
+        found[r.list_id].add((r.keyword, r.n_docs))
+    for list_id in sorted(found)[:3]:
+        assert found[list_id] == {(r.keyword, r.n_docs) for r in queries.dominant_keyword_report(spark, small_dir, list_id).collect()}
