@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import random
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -15,7 +16,7 @@ from line_tables import lines_df
 
 import model
 from lexicount.functions.finder import KeywordFinder
-from lexicount.operators.candidates import keyword_candidates
+from lexicount.operators.candidates import keyword_candidates, likely_pieces, openings, page_words
 from lexicount.operators.consensus import consensus_ranking, schulze_ranks
 from lexicount.operators.placement import keyword_hits_by_section, shared_line_hits
 from lexicount.operators.proximity import keyword_positions, keyword_proximity
@@ -347,3 +348,27 @@ def test_candidates_inside_words_and_overlaps(spark):
     rows = [(doc, w, n) for doc, lines in texts.items() for w, n in Counter(WORD.findall("\n".join(lines))).items()]
     found = keyword_candidates(spark.createDataFrame(rows, "doc_id string, word string, n bigint")).collect()
     assert {tuple(r) for r in found} == candidate_model(texts)
+
+
+def test_candidates_beyond_the_automaton_equal_a_search_for_each_word(spark):
+    long = "abcdefgh" * 90
+    texts = {"a": ["aaaaa aa a", "ésport sport port rt", long], "b": ["aaa sports_port", long[3:] + " " + long[5:40], "é 1 2"], "c": ["12"]}
+    rows = [(doc, w, 1) for doc, lines in texts.items() for w in WORD.findall("\n".join(lines))]
+    for short_words in (0, 3):
+        found = keyword_candidates(spark.createDataFrame(rows, "doc_id string, word string, n bigint"), short_words).collect()
+        assert {tuple(r) for r in found} == candidate_model(texts)
+
+
+def test_few_pieces_of_long_words_travel(spark):
+    letters = random.Random(5)
+    words = ["".join(letters.choices("abcdefghijklmnopqrstuvwxyz", k=400)) for _ in range(200)]
+    words.append(words[0][50:90])
+    keyed = spark.createDataFrame([(w.encode()[:60], w) for w in words], "key binary, word string")
+    pieces = likely_pieces(keyed, openings(keyed))
+    assert len(words) < pieces.count() < 3 * len(words)
+
+
+def test_page_words_of_several_blocks(spark):
+    rows = [("a", 0, "Sport port"), ("a", 0, "Sport port"), ("a", 30, "sport"), ("b", 5, None)]
+    found = page_words(lines_df(spark, rows).withColumnRenamed("doc_id", "file_path"), block_bytes=20).collect()
+    assert sorted(map(tuple, found)) == [("a", "port", 1), ("a", "sport", 1), ("a", "sport", 1)]
