@@ -310,3 +310,14 @@ def test_encoders_give_the_ids_of_the_library(name, kind):
 
 def test_stores_are_named_as_their_client_names_them():
     assert [store_uri(p) for p in ("s3a://b/x", "s3n://b", "hdfs://h/x", "file:///x", "/x")] == ["s3://b/x", "s3://b", "hdfs://h/x", "file:///x", "/x"]
+
+
+def test_plain_words_skip_the_files_normalizer():
+    path, rng = tokenizer_path("word_bpe_49k.json"), random.Random(4)
+    letters = [c for c in map(chr, range(0x41, 0x250)) if c.isalpha()]
+    texts = [" ".join("".join(rng.choices(letters, k=rng.randrange(1, 9))) for _ in range(9)) for _ in range(500)]
+    expected = [[*x.ids, 1] for x in Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)]
+    encoder = tokens.TextEncoder(path, 1)
+    assert [x.tolist() for x in encoder.encode(texts)] == expected
+    encoder.tokenizer = None
+    assert len(encoder.encode(["Seldom written Wörter"])[0]) > 3
