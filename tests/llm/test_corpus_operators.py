@@ -242,6 +242,35 @@ def test_page_text(spark):
     assert found == {1: "A & B c de f", 2: "first own words", 3: "second", 4: ""}
 
 
+def test_repeated_words_are_found_on_all_pages_of_a_host(spark):
+    rng = random.Random(5)
+    lines = [" ".join(rng.choice("abcdefghijklmnop") * 2 for _ in range(rng.randrange(3, 14))) for _ in range(40)]
+    pages, own = [], {}
+    for k in range(120):
+        marked, text = k % 3 > 0, " ".join(rng.choices(lines, k=rng.randrange(5)) + [f"word{k}"] + rng.choices(lines, k=2))
+        menu = rng.choice(lines) if marked else ""
+        host = f"http://h{k % 2}.test/"
+        own[k] = (host, marked, text.split(), menu.split())
+        pages.append((k, host + str(k), f"<div>{menu}</div><article>{text}</article>" if marked else f"<div>{text}</div>"))
+    table = spark.createDataFrame(pages + pages[:9], "page_id long, url string, html string")
+    found = page_text.extract_text(table).collect()
+    assert len(found) == 129
+
+    def runs(words):
+        return {k: tuple(words[k : k + 8]) for k in range(len(words) - 7)}
+
+    for row in found:
+        host, marked, text, _ = own[row["page_id"]]
+        others = [v for k, v in own.items() if k != row["page_id"] and v[0] == host]
+        template = {r for _, m, t, menu in others for r in runs(menu if m else t).values()}
+        anywhere = template | {r for _, _, t, _ in others for r in runs(t).values()}
+        gone = set() if marked else {k + j for k, r in runs(text).items() if r in template for j in range(8)}
+        repeated = {k + j for k, r in runs(text).items() if r in anywhere for j in range(8)}
+        assert row["text"] == " ".join(w for k, w in enumerate(text) if k not in gone)
+        assert row["n_repeated"] == len(repeated - gone)
+    assert any(r["n_repeated"] for r in found if own[r["page_id"]][1])
+
+
 @pytest.mark.parametrize("page, text", [
     ('<article><p class="ad">no<p>a</p><ul><li class="share">no<li>b</ul>c <span class="advert">no <span>no</span></span>d</article>', "a b c d"),
     ('<main class="has-sidebar">a</main>', "a"), ('<div class="content no-sidebar"><article>a</article></div>', "a"),
